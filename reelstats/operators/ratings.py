@@ -133,15 +133,17 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("rating").agg(F.count("*").alias("n_ratings"))
 
 
-def monthly_activity(ratings: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
+def monthly_activity(ratings: DataFrame, epoch_col: str = "timestamp", month_col: str | None = None) -> DataFrame:
     """Per UTC month: distinct films, distinct users and rows.
 
     Exact distinct counts on two columns: Spark expands each row once per
     distinct column (Expand), deduplicates (month, value) pairs with partial
     aggregation, then counts. Both shuffles are on (month, value) keys, so a
-    hot film or heavy user is spread like any other key.
+    hot film or heavy user is spread like any other key. ``month_col`` names
+    an existing month column (the published tables' ``date_part``) to group
+    by instead of deriving the month from ``epoch_col``.
     """
-    month = month_of_epoch(epoch_col).alias("date_part")
+    month = (F.col(month_col) if month_col else month_of_epoch(epoch_col)).alias("date_part")
     return ratings.groupBy(month).agg(
         F.countDistinct("movieId").alias("n_movies"),
         F.countDistinct("userId").alias("n_users"),
