@@ -91,10 +91,20 @@ def _finish(q: StreamingQuery) -> None:
         raise q.exception()
 
 
+def _current(spark: SparkSession, table: str) -> DataFrame:
+    """The stored table as the stream last published it.
+
+    The stream publishes from its own cloned session, whose catalog cache is
+    separate, so this session's cached listing of the table is refreshed first.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def run_rating_distribution(ratings: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Catch up the live star-value counts into ``table`` (``rating, n_ratings``) and return it."""
     _finish(start_to_table(rating_counts(ratings), table, checkpoint))
-    return ratings.sparkSession.table(table)
+    return _current(ratings.sparkSession, table)
 
 
 def run_movie_avg_rating(ratings: DataFrame, movies: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -114,14 +124,14 @@ def run_movie_avg_rating(ratings: DataFrame, movies: DataFrame, table: str, chec
         )
 
     _finish(start_to_table(film_totals(ratings), table, checkpoint, shape))
-    return ratings.sparkSession.table(table)
+    return _current(ratings.sparkSession, table)
 
 
 def monthly_activity_view(spark: SparkSession, table: str, count_name: str = "n_ratings") -> DataFrame:
     """Join the two stored parts of a live monthly activity into ``date_part, n_movies, n_users, <count_name>``."""
-    rows = spark.table(f"{table}_rows")
+    rows = _current(spark, f"{table}_rows")
     distinct = (
-        spark.table(f"{table}_distinct")
+        _current(spark, f"{table}_distinct")
         .groupBy("date_part")
         .agg(
             F.sum(F.when(F.col("kind") == "movie", F.col("n"))).alias("n_movies"),
