@@ -242,3 +242,23 @@ def summary_with_links(averages: DataFrame, links: DataFrame) -> DataFrame:
     """Film means with their external catalogue ids (null when links has no row)."""
     ids = links.select("movieId", "imdbId", "tmdbId")
     return averages.join(ids, "movieId", "left").select("movieId", "title", "avgRating", "imdbId", "tmdbId")
+
+
+def top_rated(stats: DataFrame, k: int = 10, min_ratings: int = 50) -> DataFrame:
+    """The ``k`` films with the highest mean among those with at least ``min_ratings`` non-null ratings.
+
+    Ties rank more ratings first, then the smaller movieId, then title. The
+    ordered limit is planned as a per-task top-k followed by a merge of the
+    task tops, so the ranked rows are never sorted as a whole.
+    """
+    ranked = stats.where(F.col("n_ratings") >= F.lit(min_ratings))
+    order = [F.col("avgRating").desc(), F.col("n_ratings").desc(), F.col("movieId").asc(), F.col("title").asc_nulls_first()]
+    return ranked.orderBy(*order).limit(k).select("movieId", "title", "n_ratings", "avgRating")
+
+
+def film_means_with_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per rated film: ``movieId, title, n_ratings, avgRating`` (one aggregation, no distinct raters)."""
+    totals = film_rating_totals(ratings)
+    return distinct_films(movies).join(totals, "movieId", "inner").select(
+        "movieId", "title", F.col("n_ratings").cast("long").alias("n_ratings"), _mean().alias("avgRating")
+    )

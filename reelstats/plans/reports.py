@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.dates import with_month
-from reelstats.operators import genome, quality, ratings, tags
+from reelstats.operators import genome, genres, quality, ratings, tags
 from reelstats.sources.parquet import read_parquet_table as _t
 
 
@@ -115,6 +115,15 @@ def genome_top_tags(spark: SparkSession, d: str) -> DataFrame:
     return genome.genome_top_tags(_t(spark, d, "genome_scores"), _t(spark, d, "genome_tags"), 3)
 
 
+def genre_avg_rating(spark: SparkSession, d: str) -> DataFrame:
+    return genres.genre_average_ratings(_t(spark, d, "movies"), _t(spark, d, "ratings"))
+
+
+def top_rated_movies(spark: SparkSession, d: str) -> DataFrame:
+    """The ten best-rated films among those with at least 50 ratings: the dashboard's leader board."""
+    return ratings.top_rated(ratings.film_means_with_counts(_t(spark, d, "movies"), _t(spark, d, "ratings")), 10, 50)
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over views
 # named after the tables. Tests compare the Spark jobs with these.
 MONTH_OF_TIMESTAMP_SQL = "CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS DATE)"
@@ -246,8 +255,29 @@ WHERE {MONTH_OF_TIMESTAMP_SQL} BETWEEN DATE '2018-01-01' AND DATE '2018-12-01'
 GROUP BY f.movieId, f.title
 """
 
+GENRE_AVG_RATING_SQL = """
+WITH films AS (SELECT DISTINCT movieId, g AS genre
+               FROM (SELECT movieId, unnest(string_split(genres, '|')) AS g FROM movies WHERE movieId IS NOT NULL)
+               WHERE g <> '' AND g <> '(none)'),
+     totals AS (SELECT movieId, count(rating) AS n, sum(rating) AS s FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId)
+SELECT genre, count(*) AS n_movies, CAST(sum(n) AS BIGINT) AS n_ratings,
+       CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS avgRating
+FROM films JOIN totals USING (movieId) GROUP BY genre
+"""
+
+TOP_RATED_MOVIES_SQL = f"""
+SELECT f.movieId, f.title, count(r.rating) AS n_ratings, avg(r.rating) AS avgRating
+FROM {FILMS_SQL} f JOIN ratings r ON f.movieId = r.movieId
+GROUP BY f.movieId, f.title
+HAVING count(r.rating) >= 50
+ORDER BY avgRating DESC, n_ratings DESC, f.movieId, f.title NULLS FIRST
+LIMIT 10
+"""
+
 REFERENCE_SQL = {
     "movie_avg_rating": MOVIE_AVG_RATING_SQL,
+    "genre_avg_rating": GENRE_AVG_RATING_SQL,
+    "top_rated_movies": TOP_RATED_MOVIES_SQL,
     "avg_rating_distribution": AVG_RATING_DISTRIBUTION_SQL,
     "rating_distribution": RATING_DISTRIBUTION_SQL,
     "monthly_activity": MONTHLY_ACTIVITY_SQL,
