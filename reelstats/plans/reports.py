@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.functions.dates import with_month
+from reelstats.functions.dates import epoch_to_timestamp, month_start, utc_date, with_month
 from reelstats.operators import genome, genres, quality, ratings, tags
 from reelstats.sources.parquet import read_parquet_table as _t
 
@@ -39,6 +39,24 @@ def append_month_column(spark: SparkSession, d: str) -> DataFrame:
     return with_month(_t(spark, d, "ratings"))
 
 
+def ratings_with_instant(spark: SparkSession, d: str) -> DataFrame:
+    """Ratings with ``rated_at``, the instant of the epoch-second time as a timestamp."""
+    r = _t(spark, d, "ratings")
+    return r.select("*", epoch_to_timestamp("timestamp").alias("rated_at"))
+
+
+def ratings_with_day(spark: SparkSession, d: str) -> DataFrame:
+    """Ratings with ``rated_on``, the UTC calendar day of the rating."""
+    r = _t(spark, d, "ratings")
+    return r.select("*", utc_date("timestamp").alias("rated_on"))
+
+
+def tags_with_month(spark: SparkSession, d: str) -> DataFrame:
+    """Tags with ``date_part``, the first day of the month of the tag's UTC day."""
+    t = _t(spark, d, "tags")
+    return t.select("*", month_start(utc_date("timestamp")).alias("date_part"))
+
+
 def movie_rating_join(spark: SparkSession, d: str) -> DataFrame:
     return ratings.join_ratings(_t(spark, d, "movies"), _t(spark, d, "ratings"))
 
@@ -151,6 +169,12 @@ FROM ratings GROUP BY 1
 
 APPEND_MONTH_COLUMN_SQL = f"SELECT *, {MONTH_OF_TIMESTAMP_SQL} AS date_part FROM ratings"
 
+RATINGS_WITH_INSTANT_SQL = "SELECT *, make_timestamp(timestamp * 1000000) AS rated_at FROM ratings"
+
+RATINGS_WITH_DAY_SQL = "SELECT *, CAST(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS DATE) AS rated_on FROM ratings"
+
+TAGS_WITH_MONTH_SQL = f"SELECT *, {MONTH_OF_TIMESTAMP_SQL} AS date_part FROM tags"
+
 MOVIE_RATING_JOIN_SQL = "SELECT m.movieId, m.title, r.rating FROM movies m JOIN ratings r ON m.movieId = r.movieId"
 
 ORPHAN_RATINGS_SQL = """
@@ -282,6 +306,9 @@ REFERENCE_SQL = {
     "rating_distribution": RATING_DISTRIBUTION_SQL,
     "monthly_activity": MONTHLY_ACTIVITY_SQL,
     "append_month_column": APPEND_MONTH_COLUMN_SQL,
+    "ratings_with_instant": RATINGS_WITH_INSTANT_SQL,
+    "ratings_with_day": RATINGS_WITH_DAY_SQL,
+    "tags_with_month": TAGS_WITH_MONTH_SQL,
     "movie_rating_join": MOVIE_RATING_JOIN_SQL,
     "orphan_ratings": ORPHAN_RATINGS_SQL,
     "unrated_movies": UNRATED_MOVIES_SQL,
