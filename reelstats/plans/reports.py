@@ -142,7 +142,7 @@ def top_rated_movies(spark: SparkSession, d: str) -> DataFrame:
     return ratings.top_rated(ratings.film_means_with_counts(_t(spark, d, "movies"), _t(spark, d, "ratings")), 10, 50)
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, over views
+# SQL statements (DuckDB dialect) stating what each report returns, over views
 # named after the tables. Tests compare the Spark jobs with these.
 MONTH_OF_TIMESTAMP_SQL = "CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS DATE)"
 
@@ -298,7 +298,7 @@ ORDER BY avgRating DESC, n_ratings DESC, f.movieId, f.title NULLS FIRST
 LIMIT 10
 """
 
-REFERENCE_SQL = {
+QUERY_SQL = {
     "movie_avg_rating": MOVIE_AVG_RATING_SQL,
     "genre_avg_rating": GENRE_AVG_RATING_SQL,
     "top_rated_movies": TOP_RATED_MOVIES_SQL,

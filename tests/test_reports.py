@@ -25,9 +25,9 @@ def con(folder):
     return duck(folder)
 
 
-@pytest.mark.parametrize("name", sorted(reports.REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(reports.QUERY_SQL))
 def test_report_matches_sql(spark, folder, con, name):
-    same(getattr(reports, name)(spark, folder), con, reports.REFERENCE_SQL[name])
+    same(getattr(reports, name)(spark, folder), con, reports.QUERY_SQL[name])
 
 
 def test_approx_movie_rating_stats_close_to_exact(spark, folder):

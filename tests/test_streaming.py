@@ -1,4 +1,4 @@
-"""Streaming jobs over files that arrive in two rounds, with a stop and restart in between."""
+"""Streaming jobs over files that arrive in two drops, with a stop and restart in between."""
 
 import os
 import uuid
@@ -15,9 +15,9 @@ from tests.helpers import rows
 JAN, FEB = 1514764800, 1517443200  # first seconds of 2018-01 and 2018-02 (UTC)
 SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
-# Made-up arrivals: a copy, a late old-month row in the second round, a null rating and a null time.
-ROUND_1 = [(1, 1, 4.0, FEB), (1, 1, 4.0, FEB), (2, 2, None, FEB)]
-ROUND_2 = [(3, 1, 2.0, JAN), (2, 3, 5.0, None), (4, 2, 1.5, FEB + 60)]
+# Made-up arrivals: a copy, a late old-month row in the second drop, a null rating and a null time.
+ARRIVAL_1 = [(1, 1, 4.0, FEB), (1, 1, 4.0, FEB), (2, 2, None, FEB)]
+ARRIVAL_2 = [(3, 1, 2.0, JAN), (2, 3, 5.0, None), (4, 2, 1.5, FEB + 60)]
 MOVIES = [(1, "A", "x"), (1, "A", "x"), (2, "B", "y")]
 
 
@@ -40,14 +40,14 @@ def _csv(folder, name, batch):
 def test_csv_ingest_continues_after_restart(spark, work):
     path, _ = work
     spec = ingest.spec_for("ratings")
-    _csv(f"{path}/in", "part-1.csv", ROUND_1)
+    _csv(f"{path}/in", "part-1.csv", ARRIVAL_1)
     first = stream_ingest.ingest_available(spark, f"{path}/in", spec, f"{path}/table")
     assert first.count() == 3
-    _csv(f"{path}/in", "part-2.csv", ROUND_2)
+    _csv(f"{path}/in", "part-2.csv", ARRIVAL_2)
     out = stream_ingest.ingest_available(spark, f"{path}/in", spec, f"{path}/table")
     assert out.columns == ["userId", "movieId", "rating", "timestamp", "date_part"]
     got = rows(out.select("userId", "movieId", "rating", "timestamp").collect())
-    assert got == rows(ROUND_1 + ROUND_2)
+    assert got == rows(ARRIVAL_1 + ARRIVAL_2)
     # A third run with nothing new adds nothing.
     assert stream_ingest.ingest_available(spark, f"{path}/in", spec, f"{path}/table").count() == 6
 
@@ -60,7 +60,7 @@ def _arrive(spark, folder, batch):
 def test_stream_aggregates_match_batch_results(spark, work):
     path, db = work
     movies = spark.createDataFrame(MOVIES, "movieId bigint, title string, genres string")
-    for batch, upto in ((ROUND_1, ROUND_1), (ROUND_2, ROUND_1 + ROUND_2)):
+    for batch, upto in ((ARRIVAL_1, ARRIVAL_1), (ARRIVAL_2, ARRIVAL_1 + ARRIVAL_2)):
         stream = _arrive(spark, f"{path}/arriving", batch)
         avg = aggregates.run_movie_avg_rating(stream, movies, f"{db}.avg", f"{path}/ck-avg")
         dist = aggregates.run_rating_distribution(stream, f"{db}.dist", f"{path}/ck-dist")
