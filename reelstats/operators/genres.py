@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.dates import month_of_epoch
 from reelstats.operators.ratings import film_rating_totals
 
 # The genres value that marks a film with no genre.
@@ -42,3 +43,26 @@ def genre_average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.col("n_ratings").cast("long").alias("n_ratings"),
         F.when(F.col("n_ratings") > 0, F.col("sum_rating") / F.col("n_ratings")).cast("double").alias("avgRating"),
     )
+
+
+def genre_monthly_activity(movies: DataFrame, ratings: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
+    """Per genre and UTC month: ratings rows, distinct raters and the mean of the non-null ratings.
+
+    One join of the rating rows to the (film, genre) pairs and one grouped
+    aggregate: Spark plans the distinct raters as a partial aggregate keyed
+    by (genre, month, user), which spreads a hot film or genre over its
+    users, and carries the row count and rating sum through the same pass.
+    """
+    keyed = ratings.where(F.col("movieId").isNotNull()).select(
+        "movieId", "userId", "rating", month_of_epoch(epoch_col).alias("date_part")
+    )
+    return (
+        film_genres(movies)
+        .join(keyed, "movieId", "inner")
+        .groupBy("genre", "date_part")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.countDistinct("userId").alias("n_users"),
+            F.avg("rating").alias("avgRating"),
+        )
+    )

@@ -137,6 +137,10 @@ def genre_avg_rating(spark: SparkSession, d: str) -> DataFrame:
     return genres.genre_average_ratings(_t(spark, d, "movies"), _t(spark, d, "ratings"))
 
 
+def genre_monthly_activity(spark: SparkSession, d: str) -> DataFrame:
+    return genres.genre_monthly_activity(_t(spark, d, "movies"), _t(spark, d, "ratings"))
+
+
 def top_rated_movies(spark: SparkSession, d: str) -> DataFrame:
     """The ten best-rated films among those with at least 50 ratings: the dashboard's leader board."""
     return ratings.top_rated(ratings.film_means_with_counts(_t(spark, d, "movies"), _t(spark, d, "ratings")), 10, 50)
@@ -289,6 +293,16 @@ SELECT genre, count(*) AS n_movies, CAST(sum(n) AS BIGINT) AS n_ratings,
 FROM films JOIN totals USING (movieId) GROUP BY genre
 """
 
+GENRE_MONTHLY_ACTIVITY_SQL = f"""
+WITH films AS (SELECT DISTINCT movieId, g AS genre
+               FROM (SELECT movieId, unnest(string_split(genres, '|')) AS g FROM movies WHERE movieId IS NOT NULL)
+               WHERE g <> '' AND g <> '(none)')
+SELECT f.genre, {MONTH_OF_TIMESTAMP_SQL} AS date_part, count(*) AS n_ratings,
+       count(DISTINCT r.userId) AS n_users, avg(r.rating) AS avgRating
+FROM films f JOIN ratings r ON f.movieId = r.movieId
+GROUP BY 1, 2
+"""
+
 TOP_RATED_MOVIES_SQL = f"""
 SELECT f.movieId, f.title, count(r.rating) AS n_ratings, avg(r.rating) AS avgRating
 FROM {FILMS_SQL} f JOIN ratings r ON f.movieId = r.movieId
@@ -301,6 +315,7 @@ LIMIT 10
 QUERY_SQL = {
     "movie_avg_rating": MOVIE_AVG_RATING_SQL,
     "genre_avg_rating": GENRE_AVG_RATING_SQL,
+    "genre_monthly_activity": GENRE_MONTHLY_ACTIVITY_SQL,
     "top_rated_movies": TOP_RATED_MOVIES_SQL,
     "avg_rating_distribution": AVG_RATING_DISTRIBUTION_SQL,
     "rating_distribution": RATING_DISTRIBUTION_SQL,
