@@ -43,3 +43,24 @@ def duplicate_rows(df: DataFrame, columns: list[str] | None = None, out: str = "
     """
     cols = columns or df.columns
     return df.groupBy(*cols).agg(F.count("*").alias(out)).where(F.col(out) >= 2)
+
+
+def rating_revisions(ratings: DataFrame) -> DataFrame:
+    """(userId, movieId) pairs whose rows carry at least two different non-null rating values.
+
+    These are users who changed their rating of a film. Every row of the pair
+    counts in ``n_rows`` (copies included); ``n_values`` is the number of
+    different non-null values, with their range and the earliest and latest
+    time. The distinct values are counted from a partial aggregate keyed by
+    (userId, movieId, rating), so one heavy rater is spread over films.
+    """
+    pairs = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+    agg = pairs.groupBy("userId", "movieId").agg(
+        F.count("*").alias("n_rows"),
+        F.countDistinct("rating").alias("n_values"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+    return agg.where(F.col("n_values") >= 2)

@@ -81,6 +81,10 @@ def duplicate_rating_rows(spark: SparkSession, d: str) -> DataFrame:
     return quality.duplicate_rows(_t(spark, d, "ratings"))
 
 
+def rating_revisions(spark: SparkSession, d: str) -> DataFrame:
+    return quality.rating_revisions(_t(spark, d, "ratings"))
+
+
 def movie_rating_stats(spark: SparkSession, d: str) -> DataFrame:
     return ratings.movie_rating_stats(_t(spark, d, "movies"), _t(spark, d, "ratings"))
 
@@ -303,6 +307,13 @@ FROM films f JOIN ratings r ON f.movieId = r.movieId
 GROUP BY 1, 2
 """
 
+RATING_REVISIONS_SQL = """
+SELECT userId, movieId, count(*) AS n_rows, count(DISTINCT rating) AS n_values,
+       min(rating) AS min_rating, max(rating) AS max_rating, min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL
+GROUP BY userId, movieId HAVING count(DISTINCT rating) >= 2
+"""
+
 TOP_RATED_MOVIES_SQL = f"""
 SELECT f.movieId, f.title, count(r.rating) AS n_ratings, avg(r.rating) AS avgRating
 FROM {FILMS_SQL} f JOIN ratings r ON f.movieId = r.movieId
@@ -315,6 +326,7 @@ LIMIT 10
 QUERY_SQL = {
     "movie_avg_rating": MOVIE_AVG_RATING_SQL,
     "genre_avg_rating": GENRE_AVG_RATING_SQL,
+    "rating_revisions": RATING_REVISIONS_SQL,
     "genre_monthly_activity": GENRE_MONTHLY_ACTIVITY_SQL,
     "top_rated_movies": TOP_RATED_MOVIES_SQL,
     "avg_rating_distribution": AVG_RATING_DISTRIBUTION_SQL,
