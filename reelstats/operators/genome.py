@@ -28,3 +28,43 @@ def genome_top_tags(scores: DataFrame, genome_tags: DataFrame, k: int = 3) -> Da
     return top.join(genome_tags.select("tagId", "tag"), "tagId", "left").select(
         "movieId", F.col("rank").cast("int").alias("rank"), "tagId", "tag", "relevance"
     )
+
+
+def normalized_tag(tag):
+    """Tag text folded for comparison: lower case, runs of whitespace as one space, outer spaces removed."""
+    return F.trim(F.regexp_replace(F.lower(tag), r"[ \t\n\r\f]+", " "))
+
+
+def tag_genome_agreement(tags: DataFrame, scores: DataFrame, genome_tags: DataFrame, k: int = 3) -> DataFrame:
+    """Per scored film with free-text tags: how well users' tags agree with the film's genome scores.
+
+    ``n_texts`` counts the film's distinct folded tag texts
+    (:func:`normalized_tag`), ``n_genome`` those that are genome tags,
+    ``avg_relevance`` the mean relevance the film scores for those, and
+    ``n_top`` those among its k strongest genome tags. The texts are
+    deduplicated per film map-side, so a heavily tagged film ships one row per
+    text and task; each text then meets at most one genome tag (tag texts are
+    unique) through equi-joins on (movieId, tagId) and (movieId, text).
+    """
+    texts = (
+        tags.where(F.col("tag").isNotNull())
+        .select("movieId", normalized_tag(F.col("tag")).alias("text"))
+        .where(F.col("text") != "")
+        .distinct()
+    )
+    vocabulary = genome_tags.select("tagId", F.col("tag").alias("text"))
+    relevance = scores.select("movieId", "tagId", "relevance")
+    top = genome_top_tags(scores, genome_tags, k).select("movieId", "tagId", F.lit(1).alias("top"))
+    scored = scores.select("movieId").distinct()
+    known = (
+        texts.join(scored, "movieId", "left_semi")
+        .join(vocabulary, "text", "left")
+        .join(relevance, ["movieId", "tagId"], "left")
+        .join(top, ["movieId", "tagId"], "left")
+    )
+    return known.groupBy("movieId").agg(
+        F.count("*").alias("n_texts"),
+        F.count("relevance").alias("n_genome"),
+        F.avg("relevance").alias("avg_relevance"),
+        F.count("top").alias("n_top"),
+    )

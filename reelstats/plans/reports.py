@@ -137,6 +137,10 @@ def genome_top_tags(spark: SparkSession, d: str) -> DataFrame:
     return genome.genome_top_tags(_t(spark, d, "genome_scores"), _t(spark, d, "genome_tags"), 3)
 
 
+def tag_genome_agreement(spark: SparkSession, d: str) -> DataFrame:
+    return genome.tag_genome_agreement(_t(spark, d, "tags"), _t(spark, d, "genome_scores"), _t(spark, d, "genome_tags"), 3)
+
+
 def genre_avg_rating(spark: SparkSession, d: str) -> DataFrame:
     return genres.genre_average_ratings(_t(spark, d, "movies"), _t(spark, d, "ratings"))
 
@@ -314,6 +318,20 @@ FROM ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL
 GROUP BY userId, movieId HAVING count(DISTINCT rating) >= 2
 """
 
+TAG_GENOME_AGREEMENT_SQL = f"""
+WITH top AS (SELECT movieId, tagId, 1 AS top FROM ({GENOME_TOP_TAGS_SQL})),
+     texts AS (SELECT DISTINCT movieId, trim(regexp_replace(lower(tag), '[ \t\n\r\f]+', ' ', 'g')) AS text
+               FROM tags WHERE tag IS NOT NULL)
+SELECT x.movieId, count(*) AS n_texts, count(s.relevance) AS n_genome, avg(s.relevance) AS avg_relevance,
+       count(top.top) AS n_top
+FROM texts x
+LEFT JOIN genome_tags g ON g.tag = x.text
+LEFT JOIN genome_scores s ON s.movieId = x.movieId AND s.tagId = g.tagId
+LEFT JOIN top ON top.movieId = x.movieId AND top.tagId = g.tagId
+WHERE x.text <> '' AND x.movieId IN (SELECT movieId FROM genome_scores)
+GROUP BY x.movieId
+"""
+
 TOP_RATED_MOVIES_SQL = f"""
 SELECT f.movieId, f.title, count(r.rating) AS n_ratings, avg(r.rating) AS avgRating
 FROM {FILMS_SQL} f JOIN ratings r ON f.movieId = r.movieId
@@ -326,6 +344,7 @@ LIMIT 10
 QUERY_SQL = {
     "movie_avg_rating": MOVIE_AVG_RATING_SQL,
     "genre_avg_rating": GENRE_AVG_RATING_SQL,
+    "tag_genome_agreement": TAG_GENOME_AGREEMENT_SQL,
     "rating_revisions": RATING_REVISIONS_SQL,
     "genre_monthly_activity": GENRE_MONTHLY_ACTIVITY_SQL,
     "top_rated_movies": TOP_RATED_MOVIES_SQL,
