@@ -66,3 +66,27 @@ def genre_monthly_activity(movies: DataFrame, ratings: DataFrame, epoch_col: str
             F.avg("rating").alias("avgRating"),
         )
     )
+
+
+def user_genre_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre: the user's non-null ratings of films carrying the genre and their mean.
+
+    Rating rows meet the (film, genre) pairs on movieId, so each row counts
+    once in every genre of its film; the grouped count and sum are combined
+    map-side per (user, genre) before the shuffle, so a user with very many
+    ratings is one row per task and genre. Rows without a user or a film are
+    left out; a pair whose ratings are all null keeps a zero count and a
+    null mean.
+    """
+    rows = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()).select(
+        "userId", "movieId", "rating"
+    )
+    return (
+        film_genres(movies)
+        .join(rows, "movieId", "inner")
+        .groupBy("userId", "genre")
+        .agg(
+            F.count("rating").cast("long").alias("n_ratings"),
+            F.avg("rating").alias("avgRating"),
+        )
+    )

@@ -149,6 +149,10 @@ def genre_monthly_activity(spark: SparkSession, d: str) -> DataFrame:
     return genres.genre_monthly_activity(_t(spark, d, "movies"), _t(spark, d, "ratings"))
 
 
+def user_genre_profile(spark: SparkSession, d: str) -> DataFrame:
+    return genres.user_genre_profile(_t(spark, d, "movies"), _t(spark, d, "ratings"))
+
+
 def top_rated_movies(spark: SparkSession, d: str) -> DataFrame:
     """The ten best-rated films among those with at least 50 ratings: the dashboard's leader board."""
     return ratings.top_rated(ratings.film_means_with_counts(_t(spark, d, "movies"), _t(spark, d, "ratings")), 10, 50)
@@ -311,6 +315,16 @@ FROM films f JOIN ratings r ON f.movieId = r.movieId
 GROUP BY 1, 2
 """
 
+USER_GENRE_PROFILE_SQL = """
+WITH films AS (SELECT DISTINCT movieId, g AS genre
+               FROM (SELECT movieId, unnest(string_split(genres, '|')) AS g FROM movies WHERE movieId IS NOT NULL)
+               WHERE g <> '' AND g <> '(none)')
+SELECT r.userId, f.genre, count(r.rating) AS n_ratings, avg(r.rating) AS avgRating
+FROM films f JOIN ratings r ON f.movieId = r.movieId
+WHERE r.userId IS NOT NULL
+GROUP BY 1, 2
+"""
+
 RATING_REVISIONS_SQL = """
 SELECT userId, movieId, count(*) AS n_rows, count(DISTINCT rating) AS n_values,
        min(rating) AS min_rating, max(rating) AS max_rating, min(timestamp) AS first_time, max(timestamp) AS last_time
@@ -347,6 +361,7 @@ QUERY_SQL = {
     "tag_genome_agreement": TAG_GENOME_AGREEMENT_SQL,
     "rating_revisions": RATING_REVISIONS_SQL,
     "genre_monthly_activity": GENRE_MONTHLY_ACTIVITY_SQL,
+    "user_genre_profile": USER_GENRE_PROFILE_SQL,
     "top_rated_movies": TOP_RATED_MOVIES_SQL,
     "avg_rating_distribution": AVG_RATING_DISTRIBUTION_SQL,
     "rating_distribution": RATING_DISTRIBUTION_SQL,
