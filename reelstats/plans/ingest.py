@@ -21,6 +21,7 @@ import argparse
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,19 +127,38 @@ def ingest_dataset(
 
     ``source`` is a zip archive (``*.zip``; its members are found by exact
     file name in any folder) or a folder holding the unpacked CSV files. When
-    ``warehouse`` is given the database is created there if missing. Tables
-    load one after another; each load is itself a parallel job.
+    ``warehouse`` is given the database is created there if missing.
+
+    The tables are independent, so their loads are submitted at once from
+    one thread each: Spark runs their jobs side by side on the shared
+    executors, and a small table's catalog steps or a zip member's
+    single-task read overlap the big tables' parallel stages instead of
+    queueing behind them. Every load finishes (each drops its own external
+    table); the first failure is raised afterwards.
     """
     if warehouse is not None:
         tables.ensure_database(spark, database, warehouse)
-    done = []
-    for spec in specs:
-        if source.lower().endswith(".zip"):
-            ingest_zip_member(spark, source, spec, raw_root, database)
-        else:
-            ingest_file(spark, f"{source.rstrip('/')}/{spec.file}", spec, raw_root, database)
-        done.append(spec.table)
-    return row_counts(spark, done, database)
+    specs = tuple(specs)
+    errors: list[BaseException | None] = [None] * len(specs)
+
+    def load(i: int, spec: TableSpec) -> None:
+        try:
+            if source.lower().endswith(".zip"):
+                ingest_zip_member(spark, source, spec, raw_root, database)
+            else:
+                ingest_file(spark, f"{source.rstrip('/')}/{spec.file}", spec, raw_root, database)
+        except BaseException as e:
+            errors[i] = e
+
+    threads = [InheritableThread(target=load, args=(i, spec)) for i, spec in enumerate(specs)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    for e in errors:
+        if e is not None:
+            raise e
+    return row_counts(spark, [s.table for s in specs], database)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -84,3 +84,32 @@ def test_ingest_file_publishes_with_layout_and_rerun_replaces(spark, db, scratch
     assert not spark.catalog.tableExists(f"{db}.ratings_external_table")
     months = sorted(str(r.date_part) for r in out.select("date_part").distinct().collect())
     assert months == ["1970-01-01", "2018-01-01", "2018-02-01", "2018-03-01"]
+
+
+def test_ingest_dataset_loads_all_files_and_reports_a_bad_one(spark, db, scratch):
+    folder = f"{scratch}/set-{db}"
+    os.makedirs(folder)
+    # Made-up files of the six-file dataset; links.csv carries a malformed id.
+    files = {
+        "ratings.csv": f"userId,movieId,rating,timestamp\n1,1,4.0,{JAN}\n2,1,,{FEB}\n",
+        "tags.csv": f"userId,movieId,tag,timestamp\n1,1,funny,{MAR}\n",
+        "movies.csv": "movieId,title,genres\n1,A (2000),Comedy\n2,B,(none)\n",
+        "links.csv": "movieId,imdbId,tmdbId\n1,x12,5\n",
+        "genome-scores.csv": "movieId,tagId,relevance\n1,1,0.5\n",
+        "genome-tags.csv": "tagId,tag\n1,funny\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    with pytest.raises(Exception):
+        ingest.ingest_dataset(spark, folder, f"{scratch}/raw-{db}", db)
+    for spec in ingest.SPECS:
+        assert not spark.catalog.tableExists(f"{db}.{spec.table}_external_table")
+    assert spark.table(f"{db}.ratings").count() == 2
+    assert spark.table(f"{db}.movies").count() == 2
+    assert not spark.catalog.tableExists(f"{db}.links")
+
+    with open(f"{folder}/links.csv", "w") as fh:
+        fh.write("movieId,imdbId,tmdbId\n1,12,5\n")
+    counts = dict(ingest.ingest_dataset(spark, folder, f"{scratch}/raw-{db}", db).collect())
+    assert counts == {"ratings": 2, "tags": 1, "movies": 2, "links": 1, "genome_scores": 1, "genome_tags": 1}
