@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.passage_dedup import remove_repeated_passages
+from reelstats.llm.simhash import near_duplicates
 from reelstats.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -23,3 +24,8 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without its strings of 200 bytes or more that repeat anywhere."""
     found = remove_repeated_bytes(_table(spark, sf_dir, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash of three-word shingles for each document, and its group of documents within 3 bits of each other."""
+    return near_duplicates(_table(spark, sf_dir, "documents"), shingle=3, bits=3)
