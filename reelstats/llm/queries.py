@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.llm.decontaminate import remove_test_items
 from reelstats.llm.passage_dedup import remove_repeated_passages
 from reelstats.llm.simhash import near_duplicates
 from reelstats.llm.suffix_dedup import remove_repeated_bytes
@@ -29,3 +30,11 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash of three-word shingles for each document, and its group of documents within 3 bits of each other."""
     return near_duplicates(_table(spark, sf_dir, "documents"), shingle=3, bits=3)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which words of each document stand in runs of ten words or more of benchmark items, and in which items."""
+    found = remove_test_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), length=10)
+    names = F.concat_ws(",", F.array_sort(F.transform("items", lambda i: i.cast("string"))))
+    digest = F.sha2(names, 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
