@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.decontaminate import remove_test_items
 from reelstats.llm.passage_dedup import remove_repeated_passages
 from reelstats.llm.simhash import near_duplicates
+from reelstats.llm.storage import new_folder
 from reelstats.llm.suffix_dedup import remove_repeated_bytes
+from reelstats.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without its passages of 35 words or more that repeat anywhere."""
     found = remove_repeated_passages(_table(spark, sf_dir, "documents"), length=35)
@@ -38,3 +47,11 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = F.concat_ws(",", F.array_sort(F.transform("items", lambda i: i.cast("string"))))
     digest = F.sha2(names, 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and tell where each document's ids are, with a checksum."""
+    folder = new_folder(spark, "tokens")
+    write_token_files(_table(spark, sf_dir, "documents"), folder, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    found = read_token_files(spark, folder)
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
