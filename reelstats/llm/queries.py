@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.decontaminate import remove_test_items
+from reelstats.llm.packing import pack_documents
 from reelstats.llm.passage_dedup import remove_repeated_passages
 from reelstats.llm.simhash import near_duplicates
 from reelstats.llm.storage import new_folder
@@ -55,3 +56,8 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_files(_table(spark, sf_dir, "documents"), folder, _tokenizer("byte_bpe_50k.json"), end_id=2)
     found = read_token_files(spark, folder)
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0, capacity=2048)
