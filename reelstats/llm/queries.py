@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.decontaminate import remove_test_items
+from reelstats.llm.nearest import nearest_neighbours
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.passage_dedup import remove_repeated_passages
 from reelstats.llm.simhash import near_duplicates
@@ -61,3 +62,9 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack_documents(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0, capacity=2048)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
