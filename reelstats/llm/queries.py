@@ -11,6 +11,7 @@ from reelstats.llm.decontaminate import remove_test_items
 from reelstats.llm.nearest import nearest_neighbours
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.passage_dedup import remove_repeated_passages
+from reelstats.llm.shards import assign_shards
 from reelstats.llm.simhash import near_duplicates
 from reelstats.llm.storage import new_folder
 from reelstats.llm.suffix_dedup import remove_repeated_bytes
@@ -68,3 +69,10 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all others."""
     vectors = _table(spark, sf_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    found = assign_shards(_table(spark, sf_dir, "documents"), shards=16)
+    same = [F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")]
+    return found.select("doc_id", "size", "text_crc32", *same)
