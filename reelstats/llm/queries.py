@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.decontaminate import remove_test_items
 from reelstats.llm.nearest import nearest_neighbours
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.passage_dedup import remove_repeated_passages
+from reelstats.llm.quality import learn_rules, text_statistics
 from reelstats.llm.shards import assign_shards
 from reelstats.llm.simhash import near_duplicates
-from reelstats.llm.storage import new_folder
+from reelstats.llm.storage import new_folder, stored
 from reelstats.llm.suffix_dedup import remove_repeated_bytes
 from reelstats.llm.token_files import read_token_files, write_token_files
 
+#: Documents with at least this quality score are kept.
+KEEP_FROM = 0.3
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -76,3 +80,17 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = assign_shards(_table(spark, sf_dir, "documents"), shards=16)
     same = [F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")]
     return found.select("doc_id", "size", "text_crc32", *same)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document has quality label 1, learned from the labels of four fifths of the ids."""
+    statistics = stored(text_statistics(_table(spark, sf_dir, "documents")), "statistics")
+    labels = _table(spark, sf_dir, "labels").where(~held_out("doc_id"))
+    score = learn_rules(statistics, labels).score()
+    found = statistics.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
+
+
+def held_out(id_col: str) -> Column:
+    """Whether labels of this id are kept from learning."""
+    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
