@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.decontaminate import remove_test_items
+from reelstats.llm.licences import file_licences
 from reelstats.llm.nearest import nearest_neighbours
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.passage_dedup import remove_repeated_passages
@@ -94,3 +95,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def held_out(id_col: str) -> Column:
     """Whether labels of this id are kept from learning."""
     return F.crc32(F.col(id_col).cast("string")) % 5 == 0
+
+
+def page_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence of each web page: from a notice on it, or from the nearest page that speaks for a directory above."""
+    path = F.regexp_replace(F.regexp_replace("url", r"[?#].*$", ""), r"^\w+://", "")
+    hidden = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>", " ")
+    text = F.regexp_replace(F.regexp_replace(hidden, r"(?i)</?(p|div|br|li|h\d|tr|article|footer|header|section|title|pre)\b[^>]*>", "\n"), r"<[^>]*>", " ")
+    pages = _table(spark, sf_dir, "pages").select("page_id", path.alias("path"), text.alias("text"))
+    return pages.select("page_id", "path").join(file_licences(pages), "path", "left").select("page_id", "path", "licence", "score", "origin")
