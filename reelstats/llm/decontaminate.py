@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.automaton import ItemAutomaton
 from reelstats.llm.repeats import text_arrays
+from reelstats.llm.schemas import with_id
 from reelstats.llm.storage import stored
 from reelstats.llm.suffix_dedup import spans
 from reelstats.llm.words import word_bounds
@@ -88,12 +89,12 @@ def remove_test_items(
     Items are taken in blocks of about `block_words` words, each sent to all machines as one automaton (a few hundred
     bytes a word); documents are read once for each block, and written down between blocks.
     """
-    kinds = documents.schema[id_col].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
+    kind = items.schema[item_col].dataType.simpleString()
     found = documents.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
-        F.array().cast(f"array<{kinds[1]}>").alias("items"), F.array().cast("array<struct<start:long,end:long>>").alias("spans"),
+        F.array().cast(f"array<{kind}>").alias("items"), F.array().cast("array<struct<start:long,end:long>>").alias("spans"),
     )
-    schema = f"id {kinds[0]}, text string, n_words long, n_hit long, items array<{kinds[1]}>, spans array<struct<start:long,end:long>>, kept string"
+    schema = with_id(found, f"text string, n_words long, n_hit long, items array<{kind}>, spans array<struct<start:long,end:long>>, kept string")
     context = documents.sparkSession.sparkContext
     for number, block in enumerate(_blocks(items, item_col, item_text_col, block_words) if items.take(1) else [[]]):
         automaton = context.broadcast(ItemAutomaton(block, length))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.repeats import text_arrays
+from reelstats.llm.schemas import with_id
 from reelstats.llm.words import SPACES, word_bounds, word_fingerprints
 
 #: Byte values whose share of a text is a statistic.
@@ -60,7 +61,7 @@ def text_statistics(documents: DataFrame, id_col: str = "doc_id", text_col: str
             values = np.array([_of_text(t, classes) for t in text_arrays(batch.column("text"))]).reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, values.T)], names=["id", *STATISTICS])
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, " + ", ".join(f"{s} double" for s in STATISTICS))
+    return rows.mapInArrow(run, with_id(rows, ", ".join(f"{s} double" for s in STATISTICS)))
 
 
 @dataclass(frozen=True)

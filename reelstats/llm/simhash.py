@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
 from reelstats.llm.repeats import text_arrays
+from reelstats.llm.schemas import with_id
 from reelstats.llm.storage import stored
 
 MOST_BITS = 3
@@ -58,7 +59,7 @@ def fingerprints(documents: DataFrame, id_col: str, text_col: str, shingle: int)
             values = np.array([simhash(t.tobytes(), shingle) for t in text_arrays(batch.column("text"))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values.view(np.int64))], names=["id", "fingerprint"])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, fingerprint long")
+    return texts.mapInArrow(run, with_id(texts, "fingerprint long"))
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

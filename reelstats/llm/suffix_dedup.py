@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelstats.llm.repeats import RANGE, Windows, covered, keyed_texts, merged_ranges, repeated_ranges, text_arrays
+from reelstats.llm.schemas import with_id
 from reelstats.llm.windows import byte_units, window_fingerprints
 
 
@@ -88,13 +89,20 @@ def spans(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], mask.astype(np.int8), [0]]))).reshape(-1, 2)
 
 
-def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def widened(text: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """The mask with all bytes of each character of which it has any."""
+    character = np.cumsum(text & 0xC0 != 0x80)
+    return (np.bincount(character, mask) > 0)[character]
+
+
+def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Remove each byte that a string of `length` bytes covers which also starts anywhere else in the texts.
 
     All copies go, the first as well; strings do not cross texts and are judged on the input. Returns for each row its
     id (as `id_col`), n_bytes, n_removed, n_spans, spans (start and end of each removed run) and kept (the bytes that
     are left). Null texts count as empty; texts shorter than `length` are kept. Rows with null or repeated ids are
-    treated as documents of their own. Other columns are not read. `length` is at least 8.
+    treated as documents of their own. Other columns are not read. `length` is at least 8. With `whole_characters`, what
+    is left of a character at the edge of a removed run goes too, so that kept is valid UTF-8.
     """
     if length < 8:
         raise ValueError("length must be at least 8")
@@ -106,6 +114,8 @@ def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col
             sizes, runs, kept = [], [], []
             for text, found in zip(text_arrays(batch.column("text")), batch.column("ranges").to_pylist(), strict=True):
                 gone = covered(found, length, len(text))
+                if whole_characters and gone.any():
+                    gone = widened(text, gone)
                 sizes.append((len(text), int(gone.sum())))
                 runs.append([{"start": int(a), "end": int(b)} for a, b in spans(gone)])
                 kept.append(text[~gone].tobytes())
@@ -114,7 +124,6 @@ def remove_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col
             columns = [batch.column("id"), pa.array(n_bytes), pa.array(n_removed), pa.array([len(r) for r in runs]), pa.array(runs, types), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n_bytes", "n_removed", "n_spans", "spans", "kept"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    cleaned = f"id {kind}, n_bytes long, n_removed long, n_spans long, spans array<struct<start:long,end:long>>, kept binary"
+    cleaned = with_id(texts, "n_bytes long, n_removed long, n_spans long, spans array<struct<start:long,end:long>>, kept binary")
     found = texts.join(ranges, "row_key", "left").select("id", "text", "ranges")
     return found.mapInArrow(clean, cleaned).withColumnRenamed("id", id_col)
