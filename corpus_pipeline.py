@@ -34,7 +34,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group whose fingerprints are linked by differences of 3 bits or fewer."""
-    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    key = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
     groups = near_duplicates(rows, "key", shingle=3, bits=3)
     first = groups.where("key = component_id").select("key").distinct()
