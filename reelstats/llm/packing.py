@@ -90,8 +90,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, text in enumerate(batch.column("text")):
-                ids = encoder(tokenizer).encode([text.as_py() or ""])[0] + end
+            for row, ids in enumerate(encoder(tokenizer).encode(t.as_py() for t in batch.column("text"))):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -1,8 +1,9 @@
 """Write a corpus as token ids in the order of its document ids, and read it back.
 
 A token file is one of the Parquet files that Spark's writer commits as a whole, so it can lie in any store and a lost
-task leaves nothing behind. Its rows are segments of a few hundred thousand ids: the documents' ids and sizes, and the
-tokens as patched frame-of-reference blocks (see `blocks`), which can be decoded from any block on.
+task leaves nothing behind. Its rows are segments of a few hundred thousand ids: the task that wrote it and how many
+ids that task wrote before, the documents' ids and sizes, and the tokens as patched frame-of-reference blocks (see
+`blocks`), which can be decoded from any block on.
 """
 
 from __future__ import annotations
@@ -31,42 +32,39 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, held = TaskContext.get().partitionId(), 0, 0
+        part, start, held = TaskContext.get().partitionId(), 0, 0
         ids, sizes, tokens = [], [], []
 
         def segment() -> pa.RecordBatch:
             packed = blocks.encode(np.frombuffer(b"".join(tokens), "<u4"))
-            columns = [pa.array([part]), pa.array([number]), pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(ids[0].type)), pa.array([sizes]), pa.array([packed], pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, names=["part", "segment", "ids", "sizes", "tokens"])
+            columns = [pa.array([part]), pa.array([start]), pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(ids[0].type)), pa.array([sizes]), pa.array([packed], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, names=["part", "start", "ids", "sizes", "tokens"])
 
         for batch in batches:
-            for at in range(batch.num_rows):
-                text = batch.column("text")[at].as_py() or ""
-                found = encoder(tokenizer).encode([text])[0] + end
+            for at, found in enumerate(encoder(tokenizer).encode(t.as_py() for t in batch.column("text"))):
+                found += end
                 ids.append(batch.column("id").slice(at, 1))
                 sizes.append(len(found) // 4)
                 tokens.append(found)
                 held += sizes[-1]
                 if held >= SEGMENT:
                     yield segment()
-                    ids, sizes, tokens, held, number = [], [], [], 0, number + 1
+                    ids, sizes, tokens, start, held = [], [], [], start + held, 0
         if ids:
             yield segment()
 
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(segments, f"part long, segment long, ids array<{id_type}>, sizes array<long>, tokens binary").write.parquet(folder)
+    ordered.mapInArrow(segments, f"part long, start long, ids array<{id_type}>, sizes array<long>, tokens binary").write.parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document: id, start (the number of ids in all documents before it), n_tokens and ids (their
     bytes, as little-endian unsigned 32-bit integers)."""
     rows = spark.read.parquet(folder)
-    sized = rows.select("part", "segment", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
-    parts = sized.groupBy("part").agg(F.sum("size").alias("size"))
-    # One row for each task that wrote, then one for each segment of a task.
-    before_part = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before_part"))
-    in_part = F.sum("size").over(Window.partitionBy("part").orderBy("segment")) - F.col("size")
-    starts = sized.withColumn("in_part", in_part).join(before_part, "part").select("part", "segment", (F.col("in_part") + F.col("before_part")).alias("start"))
+    parts = rows.groupBy("part").agg(F.max(F.col("start") + F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
+    before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
+    # One row for each task that wrote, so this side stays small and the tokens needn't move.
+    placed = rows.join(F.broadcast(before), "part").select("ids", "sizes", "tokens", (F.col("start") + F.col("before")).alias("start"))
     id_type = rows.schema["ids"].dataType.elementType.simpleString()
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +77,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 starts = ends - sizes + batch.column("start")[row].as_py()
                 yield pa.RecordBatch.from_arrays([batch.column("ids")[row].values, pa.array(starts), pa.array(sizes), pa.array(texts, pa.binary())], names=["id", "start", "n_tokens", "ids"])
 
-    return rows.join(starts, ["part", "segment"]).select("ids", "sizes", "tokens", "start").mapInArrow(documents, f"id {id_type}, start long, n_tokens long, ids binary")
+    return placed.mapInArrow(documents, f"id {id_type}, start long, n_tokens long, ids binary")
 
 

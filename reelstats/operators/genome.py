@@ -23,13 +23,16 @@ def genome_top_tags(scores: DataFrame, genome_tags: DataFrame, k: int = 3) -> Da
     WindowGroupLimit: each task keeps only its top k per film before the
     shuffle, so a film's 1,128 scores are never shipped whole.
     """
-    w = Window.partitionBy("movieId").orderBy(F.col("relevance").desc(), F.col("tagId").asc())
-    top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.join(genome_tags.select("tagId", "tag"), "tagId", "left").select(
+    return _strongest(scores, k).join(genome_tags.select("tagId", "tag"), "tagId", "left").select(
         "movieId", F.col("rank").cast("int").alias("rank"), "tagId", "tag", "relevance"
     )
 
 
+def _strongest(scores: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("movieId").orderBy(F.col("relevance").desc(), F.col("tagId").asc())
+    return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def normalized_tag(tag):
     """Tag text folded for comparison: lower case, runs of whitespace as one space, outer spaces removed."""
     return F.trim(F.regexp_replace(F.lower(tag), r"[ \t\n\r\f]+", " "))
@@ -54,17 +57,11 @@ def tag_genome_agreement(tags: DataFrame, scores: DataFrame, genome_tags: DataFr
     )
     vocabulary = genome_tags.select("tagId", F.col("tag").alias("text"))
     relevance = scores.select("movieId", "tagId", "relevance")
-    top = genome_top_tags(scores, genome_tags, k).select("movieId", "tagId", F.lit(1).alias("top"))
-    scored = scores.select("movieId").distinct()
-    known = (
-        texts.join(scored, "movieId", "left_semi")
-        .join(vocabulary, "text", "left")
-        .join(relevance, ["movieId", "tagId"], "left")
-        .join(top, ["movieId", "tagId"], "left")
-    )
+    films = _strongest(scores, k).groupBy("movieId").agg(F.collect_list("tagId").alias("top"))
+    known = texts.join(films, "movieId").join(vocabulary, "text", "left").join(relevance, ["movieId", "tagId"], "left")
     return known.groupBy("movieId").agg(
         F.count("*").alias("n_texts"),
         F.count("relevance").alias("n_genome"),
         F.avg("relevance").alias("avg_relevance"),
-        F.count("top").alias("n_top"),
+        F.count_if(F.array_contains("top", F.col("tagId"))).alias("n_top"),
     )

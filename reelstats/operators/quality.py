@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings rows whose movieId is null or matches no movies row, copies kept."""
-    ids = movies.select("movieId").where(F.col("movieId").isNotNull()).distinct()
-    # A left anti join keeps null keys, since they match nothing.
+    # A left anti join keeps null keys, since they match nothing. The ids aren't made distinct first: then Spark couldn't
+    # split a film with very many ratings over several tasks.
+    ids = movies.select("movieId").where(F.col("movieId").isNotNull())
     return ratings.join(ids, "movieId", "left_anti").select("userId", "movieId", "rating", "timestamp")
 
 
 def orphan_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """Tags rows whose movieId matches no movies row, copies kept."""
-    ids = movies.select("movieId").where(F.col("movieId").isNotNull()).distinct()
+    ids = movies.select("movieId").where(F.col("movieId").isNotNull())
     return tags.join(ids, "movieId", "left_anti").select("userId", "movieId", "tag", "timestamp")
 
 

@@ -74,26 +74,17 @@ def average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def movie_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Mean rating with the number of non-null ratings and distinct raters per film.
 
-    Distinct raters need (movieId, userId) pairs: they are deduplicated with a
-    partial aggregate on both keys first, which also spreads a hot film over
-    many reducers, then counted per film.
+    Ratings are reduced to one row per film and user first, on every task before the shuffle, which also spreads a hot
+    film over many tasks, and then to one row per film.
     """
-    rated = ratings.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-    per_user = rated.where(F.col("userId").isNotNull()).groupBy("movieId", "userId").agg(F.lit(1).alias("one"))
-    users = per_user.groupBy("movieId").agg(F.count("*").alias("n_users"))
-    totals = film_rating_totals(ratings)
-    return (
-        distinct_films(movies)
-        .join(totals, "movieId", "inner")
-        .join(users, "movieId", "left")
-        .select(
-            "movieId",
-            "title",
-            F.col("n_ratings").cast("long").alias("n_ratings"),
-            F.coalesce(F.col("n_users"), F.lit(0)).cast("long").alias("n_users"),
-            _mean().alias("avgRating"),
-        )
-    )
+    per_user = ratings.where(F.col("movieId").isNotNull()).groupBy("movieId", "userId")
+    per_user = per_user.agg(F.count("rating").alias("n"), F.sum("rating").alias("sum"))
+    totals = per_user.groupBy("movieId").agg(
+        F.sum("n").alias("n_ratings"),
+        F.sum("sum").alias("sum_rating"),
+        F.count_if(F.col("userId").isNotNull() & (F.col("n") > 0)).alias("n_users"),
+    )
+    return distinct_films(movies).join(totals, "movieId").select("movieId", "title", "n_ratings", "n_users", _mean().alias("avgRating"))
 
 
 def approx_movie_rating_stats(movies: DataFrame, ratings: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -31,27 +31,9 @@ def tag_monthly_activity(tags: DataFrame, epoch_col: str = "timestamp") -> DataF
 def movie_tag_counts(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """Per tagged film of movies: number of tags rows and distinct taggers.
 
-    Tags are reduced to per-film totals before the join; distinct taggers come
-    from (movieId, userId) pairs deduplicated map-side, so a heavily tagged
-    film never sits in one group as raw rows.
+    Tags are reduced to one row per film and user on every task before the shuffle, then to one row per film, so a
+    heavily tagged film never sits in one group as raw rows.
     """
-    keyed = tags.where(F.col("movieId").isNotNull())
-    counts = keyed.groupBy("movieId").agg(F.count("*").alias("n_tags"))
-    taggers = (
-        keyed.where(F.col("userId").isNotNull())
-        .groupBy("movieId", "userId")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("movieId")
-        .agg(F.count("*").alias("n_taggers"))
-    )
-    return (
-        distinct_films(movies)
-        .join(counts, "movieId", "inner")
-        .join(taggers, "movieId", "left")
-        .select(
-            "movieId",
-            "title",
-            F.col("n_tags").cast("long").alias("n_tags"),
-            F.coalesce(F.col("n_taggers"), F.lit(0)).cast("long").alias("n_taggers"),
-        )
-    )
+    per_user = tags.where(F.col("movieId").isNotNull()).groupBy("movieId", "userId").agg(F.count("*").alias("n"))
+    totals = per_user.groupBy("movieId").agg(F.sum("n").alias("n_tags"), F.count("userId").alias("n_taggers"))
+    return distinct_films(movies).join(totals, "movieId").select("movieId", "title", "n_tags", "n_taggers")

@@ -137,7 +137,7 @@ def ingest_dataset(
     table); the first failure is raised afterwards.
     """
     if warehouse is not None:
-        tables.ensure_database(spark, database, warehouse)
+        tables.open_database(spark, database, warehouse)
     specs = tuple(specs)
     errors: list[BaseException | None] = [None] * len(specs)
 

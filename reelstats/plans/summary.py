@@ -4,8 +4,8 @@
 published movies and ratings tables, averages every film's ratings and
 replaces ``movies_ratings``. ``refresh_dashboard`` also rebuilds the two tile
 tables; the rating-band tile reads the stored summary, not a recomputation.
-Every table is replaced through a staging table, so a failed step leaves the
-previous tables readable. Run as a submitted job with
+A table switches to its new rows only when they are all written, so a failed
+step leaves the previous tables readable. Run as a submitted job with
 ``python -m reelstats.plans.summary --help``.
 """
 
@@ -20,6 +20,10 @@ from reelstats.plans.ingest import row_counts
 from reelstats.sources import tables
 
 
+def _source(spark: SparkSession, database: str, table: str) -> DataFrame:
+    return spark.read.parquet(table) if "/" in table else tables.read_table(spark, f"{database}.{table}")
+
+
 def build_rating_summary(
     spark: SparkSession,
     database: str,
@@ -27,9 +31,11 @@ def build_rating_summary(
     ratings: str = "ratings",
     summary: str = "movies_ratings",
 ) -> DataFrame:
-    """Replace ``<database>.<summary>`` with every rated film's mean rating; return the stored table."""
-    m = tables.read_table(spark, f"{database}.{movies}")
-    r = tables.read_table(spark, f"{database}.{ratings}")
+    """Replace ``<database>.<summary>`` with every rated film's mean rating; return the stored table.
+
+    ``movies`` and ``ratings`` are tables of the database, or the folders of Parquet tables elsewhere.
+    """
+    m, r = _source(spark, database, movies), _source(spark, database, ratings)
     return tables.replace_table(ops.average_ratings(m, r), f"{database}.{summary}")
 
 
@@ -46,7 +52,7 @@ def refresh_dashboard(
     """Rebuild the summary, the rating-band tile and the monthly activity tile; return ``table, n_rows``."""
     stored = build_rating_summary(spark, database, movies, ratings, summary)
     tables.replace_table(ops.average_distribution(stored, band_width), f"{database}.{bands}")
-    r = tables.read_table(spark, f"{database}.{ratings}")
+    r = _source(spark, database, ratings)
     month_col = "date_part" if "date_part" in r.columns else None
     tables.replace_table(ops.monthly_activity(r, month_col=month_col), f"{database}.{activity}")
     return row_counts(spark, [summary, bands, activity], database)
@@ -54,17 +60,18 @@ def refresh_dashboard(
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description="Rebuild movies_ratings (and optionally the dashboard tiles).")
+    p.add_argument("--warehouse", required=True, help="location of the published tables' database")
     p.add_argument("--database", default="movielens")
-    p.add_argument("--warehouse", help="database location, when the database may not exist yet")
+    p.add_argument("--movies", default="movies", help="table name, or the folder of a Parquet table")
+    p.add_argument("--ratings", default="ratings", help="table name, or the folder of a Parquet table")
     p.add_argument("--dashboard", action="store_true", help="also rebuild the two tile tables")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName("reelstats-summary").getOrCreate()
-    if a.warehouse:
-        tables.ensure_database(spark, a.database, a.warehouse)
+    tables.open_database(spark, a.database, a.warehouse)
     if a.dashboard:
-        refresh_dashboard(spark, a.database).show(truncate=False)
+        refresh_dashboard(spark, a.database, a.movies, a.ratings).show(truncate=False)
     else:
-        print(build_rating_summary(spark, a.database).count(), "films summarised")
+        print(build_rating_summary(spark, a.database, a.movies, a.ratings).count(), "films summarised")
 
 
 if __name__ == "__main__":

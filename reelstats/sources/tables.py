@@ -1,10 +1,10 @@
-"""Published tables: raw landing, external registration, staged replace and layout.
+"""Published tables: versions, raw landing, external registration and layout.
 
-Published tables are managed Parquet tables of a catalog database whose
-location is the warehouse folder, so the catalog owns their files: a table is
-replaced by writing a uniquely named staging table, dropping the old table and
-renaming the staging table into its place. A failed write therefore leaves the
-old table readable, and the job never deletes a path itself.
+A table outlives the job that wrote it. Every version is written to a folder of its own,
+``<database location>/<table>/version-<id>``, and takes effect when one row that names it is appended to the small
+table ``<database location>/<table>/published``. A job that fails or is stopped before that changes nothing, and a later
+process finds all tables from the database's location alone (:func:`open_database`), also without a shared catalog.
+The library removes no earlier version: readers may still use it, and storage rules can clear old folders.
 
 Layout is data, not SQL: ``partition_by`` names the folder columns (``date_part``
 for the event tables) and ``cluster_by`` the keys each file is sorted by. Rows
@@ -20,10 +20,14 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-_STAGING = "__staging_"
+_STREAMED = "streamed-"
+_PUBLISHED = "table string, number long, folders array<string>, partition_by array<string>, columns string"
+_PUBLISHED_NAMES = [field.split()[0] for field in _PUBLISHED.split(", ")]
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -55,15 +59,72 @@ def _quote(table: str) -> str:
     return f"`{name}`" if db is None else f"`{db}`.`{name}`"
 
 
-def ensure_database(spark: SparkSession, database: str, location: str) -> str:
-    """Create the catalog database ``database`` at ``location`` if it does not exist; return its name."""
+def open_database(spark: SparkSession, database: str, location: str) -> str:
+    """Create the catalog database if needed and register the tables published at ``location``; return its name."""
     if not _NAME.match(database):
         raise ValueError(f"bad database name {database!r}")
     loc = location.replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{loc}'")
+    latest = _published(spark, f"{_location(spark, database)}/*").groupBy("table").agg(F.max("number").alias("number"))
+    for row in latest.collect():  # one row for each table
+        _register(spark, f"{database}.{row.table}", _latest(spark, f"{database}.{row.table}"))
     return database
 
 
+def _location(spark: SparkSession, database: str | None) -> str:
+    return spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+
+
+def _home(spark: SparkSession, table: str) -> str:
+    """The folder that holds all versions of a table."""
+    db, name = _split(table)
+    return f"{_location(spark, db)}/{name}"
+
+
+def _published(spark: SparkSession, home: str) -> DataFrame:
+    try:
+        return spark.read.schema(_PUBLISHED).parquet(f"{home}/published")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _PUBLISHED)
+
+
+def _latest(spark: SparkSession, table: str) -> Row | None:
+    return _published(spark, _home(spark, table)).orderBy(F.desc("number")).first()
+
+
+def _publish(spark: SparkSession, table: str, folders: Sequence[str], partition_by: Sequence[str], columns: str) -> None:
+    """Switch the table to these folders of its home, for all processes and for this session's catalog."""
+    latest = _latest(spark, table)
+    row = (_split(table)[1], latest.number + 1 if latest else 1, list(folders), list(partition_by), columns)
+    spark.createDataFrame([row], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{_home(spark, table)}/published")
+    _register(spark, table, Row(*_PUBLISHED_NAMES)(*row))
+
+
+def _register(spark: SparkSession, table: str, version: Row) -> None:
+    """Let the catalog's name stand for this version. Files aren't touched."""
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{table} is a table of the catalog's own; choose another name")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {_quote(table)}")
+    paths = [f"{_home(spark, table)}/{folder}" for folder in version.folders]
+    if any(f.startswith(_STREAMED) for f in version.folders):
+        names = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in StructType.fromDDL(version.columns))
+        spark.sql(f"CREATE VIEW {_quote(table)} AS " + " UNION ALL ".join(f"SELECT {names} FROM parquet.`{p}`" for p in paths))
+        return
+    by = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in version.partition_by)})" if version.partition_by else ""
+    spark.sql(f"CREATE TABLE {_quote(table)} ({version.columns}) USING parquet {by} LOCATION '{paths[0]}'")
+    _refresh(spark, table, version)
+
+
+def _refresh(spark: SparkSession, table: str, version: Row) -> None:
+    if version.partition_by:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
@@ -76,11 +137,10 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def land_parquet(df: DataFrame, raw_root: str, file_name: str) -> str:
     """Write ``df`` unchanged as ``<raw_root>/<file name>.parquet``, replacing an earlier copy.
 
-    Every column is written, so each source row is parsed in full and a
-    malformed file fails the job; Spark's output commit means a failed job
-    leaves no partial copy. Tasks write straight to the destination in parallel.
+    All rows are first read once in full, so a malformed file fails the job before the earlier copy is touched.
     """
     path = f"{raw_root.rstrip('/')}/{raw_name_for_file(file_name)}"
+    df.write.format("noop").mode("overwrite").save()
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -124,15 +184,6 @@ def arrange(
     return ranged.sortWithinPartitions(*keys)
 
 
-def _drop_stale_staging(spark: SparkSession, table: str) -> None:
-    """Drop staging tables that an interrupted replace of ``table`` left in the catalog."""
-    db, name = _split(table)
-    prefix = f"{name}{_STAGING}".lower()
-    for t in spark.catalog.listTables(db) if db else spark.catalog.listTables():
-        if t.name.lower().startswith(prefix) and not t.isTemporary:
-            spark.sql(f"DROP TABLE IF EXISTS {_quote(f'{db}.{t.name}' if db else t.name)}")
-
-
 def replace_table(
     df: DataFrame,
     table: str,
@@ -142,32 +193,43 @@ def replace_table(
 ) -> DataFrame:
     """Replace ``table`` with the rows of ``df``: rows, schema and layout together.
 
-    The rows are first written in full to a staging table; only then is the
-    old table dropped and the staging table renamed into its place. If the
-    query behind ``df`` fails, the error is raised and the old table is
-    untouched. ``df`` may read ``table`` itself. One writer per table is
-    assumed: between the drop and the rename the name is briefly absent.
+    The rows are written in full to a new folder before the table switches to
+    it. If the query behind ``df`` fails, the error is raised and the table
+    stays as it was. ``df`` may read ``table`` itself. One writer per table is assumed.
     """
     spark = df.sparkSession
-    db, name = _split(table)
-    _drop_stale_staging(spark, table)
-    staging_name = f"{name}{_STAGING}{uuid.uuid4().hex[:12]}"
-    staging = f"{db}.{staging_name}" if db else staging_name
-    writer = arrange(df, partition_by, cluster_by, num_partitions).write.format("parquet")
+    version = f"version-{uuid.uuid4().hex}"
+    writer = arrange(df, partition_by, cluster_by, num_partitions).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    try:
-        writer.saveAsTable(staging)
-    except BaseException:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
-        raise
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(table)}")
-    if partition_by:
-        # A renamed partitioned table still lists the staging folders as its
-        # partitions in some catalogs; re-sync them from the table's location.
-        spark.sql(f"MSCK REPAIR TABLE {_quote(table)} SYNC PARTITIONS")
-    spark.catalog.refreshTable(table)
+    writer.parquet(f"{_home(spark, table)}/{version}")
+    fields = sorted(df.schema, key=lambda f: f.name in partition_by)
+    columns = StructType([StructField(f.name, f.dataType) for f in fields]).toDDL()
+    _publish(spark, table, [version], partition_by, columns)
+    return spark.table(table)
+
+
+def _single(spark: SparkSession, table: str) -> Row:
+    """The table's latest version, if its rows lie in one folder that jobs may write to."""
+    version = _latest(spark, table)
+    if version is None or any(f.startswith(_STREAMED) for f in version.folders):
+        raise ValueError(f"{table} is not a published table" if version is None else f"a stream adds rows to {table}; replace it as a whole")
+    return version
+
+
+def _fitting(df: DataFrame, version: Row) -> DataFrame:
+    """The columns of a version by name, with its types."""
+    return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(version.columns)))
+
+
+def append_rows(df: DataFrame, table: str) -> DataFrame:
+    """Add rows to a table, or publish them as a new one. Columns are matched by name."""
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        return replace_table(df, table)
+    version = _single(spark, table)
+    _fitting(df, version).write.mode("append").partitionBy(*version.partition_by).parquet(f"{_home(spark, table)}/{version.folders[0]}")
+    _refresh(spark, table, version)
     return spark.table(table)
 
 
@@ -184,21 +246,32 @@ def replace_partitions(
     batch changes no partition. Columns are matched to the table by name.
     """
     spark = df.sparkSession
-    target = spark.table(table)
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    if not parts:
+    version = _single(spark, table)
+    if not version.partition_by:
         raise ValueError(f"{table} is not partitioned")
-    rows = df.select(*[F.col(c) for c in target.columns])
-    arranged = arrange(rows, parts, cluster_by, num_partitions) if cluster_by else rows
-    # insertInto honours only the session setting, not a per-write option.
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        arranged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
-    spark.catalog.refreshTable(table)
+    rows = arrange(_fitting(df, version), version.partition_by, cluster_by, num_partitions)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*version.partition_by)
+    writer.parquet(f"{_home(spark, table)}/{version.folders[0]}")
+    _refresh(spark, table, version)
+    return spark.table(table)
+
+
+def streamed_folder(spark: SparkSession, table: str) -> str:
+    """The folder in which a stream adds rows to the table's latest version; a replaced table starts a new one."""
+    return f"{_home(spark, table)}/{_streamed(_latest(spark, table))}"
+
+
+def _streamed(version: Row | None) -> str:
+    folders = version.folders if version else ["only"]
+    return next((f for f in folders if f.startswith(_STREAMED)), _STREAMED + folders[0])
+
+
+def include_streamed(spark: SparkSession, table: str, columns: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """Make the rows of :func:`streamed_folder` part of the table. Rows that the stream adds later are seen as well."""
+    version = _latest(spark, table)
+    folders = version.folders if version else []
+    if _streamed(version) not in folders:
+        _publish(spark, table, [*folders, _streamed(version)], partition_by, version.columns if version else columns.toDDL())
     return spark.table(table)
 
 

@@ -3,10 +3,10 @@
 The file stream source records which files each micro-batch read in the
 query checkpoint, and the Parquet file sink commits each batch's files in its
 ``_spark_metadata`` log, so after a stop and restart no file is read twice or
-skipped and a batch that failed half-way leaves no rows. The checkpoint is
-kept inside the table folder (``<table>/_checkpoint``); Spark ignores folders
-starting with an underscore when reading the table. Read the table with
-``spark.read.parquet(table_path)``, which honours the commit log.
+skipped and a batch that failed half-way leaves no rows. The stream writes to a
+folder beside the rows that batch loads published, with its checkpoint inside,
+and the table's name stands for both. When the table is replaced as a whole, the
+next run starts afresh: the table then has the new rows and those of all files.
 
 Rows get the same typing and ``date_part`` as the batch ingest: a late row
 lands in its own old month; nothing is dropped for lateness.
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions.dates import with_month
 from reelstats.plans.ingest import TableSpec
+from reelstats.sources import tables
 from reelstats.sources.csv import text_schema, type_fields
 
 
@@ -27,6 +28,7 @@ def read_csv_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files
     reader = (
         spark.readStream.schema(text_schema(spec.schema))
         .option("header", True)
+        .option("columnPruning", False)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("quote", '"')
@@ -73,10 +75,11 @@ def start_csv_ingest(
     return writer.start()
 
 
-def ingest_available(spark: SparkSession, folder: str, spec: TableSpec, table_path: str, checkpoint: str | None = None) -> DataFrame:
-    """Process every file that has arrived so far, then return the table's rows."""
-    q = start_csv_ingest(spark, folder, spec, table_path, checkpoint, available_now=True)
+def ingest_available(spark: SparkSession, folder: str, spec: TableSpec, table: str) -> DataFrame:
+    """Add the rows of every file that has arrived so far to the published ``table``, which may be new; return it."""
+    path = tables.streamed_folder(spark, table)
+    q = start_csv_ingest(spark, folder, spec, path, available_now=True)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.parquet(table_path)
+    return tables.include_streamed(spark, table, read_csv_stream(spark, folder, spec).schema, spec.partition_by)

@@ -25,7 +25,7 @@ MOVIES = [(1, "A", "x"), (1, "A", "x"), (2, "B", "y")]
 def work(spark, scratch):
     path = f"{scratch}/stream-{uuid.uuid4().hex[:8]}"
     os.makedirs(path)
-    db = tables.ensure_database(spark, f"s_{uuid.uuid4().hex[:8]}", f"{path}/warehouse")
+    db = tables.open_database(spark, f"s_{uuid.uuid4().hex[:8]}", f"{path}/warehouse")
     return path, db
 
 
@@ -37,19 +37,37 @@ def _csv(folder, name, batch):
             fh.write(",".join("" if v is None else str(v) for v in r) + "\n")
 
 
-def test_csv_ingest_continues_after_restart(spark, work):
-    path, _ = work
-    spec = ingest.spec_for("ratings")
+@pytest.mark.parametrize("loaded_before", [True, False])
+def test_csv_ingest_continues_after_restart(spark, work, loaded_before):
+    path, db = work
+    spec, table = ingest.spec_for("ratings"), f"{db}.ratings"
+    earlier = [(9, 9, 3.0, JAN)] if loaded_before else []
+    if loaded_before:
+        _csv(f"{path}/full", "ratings.csv", earlier)
+        ingest.ingest_file(spark, f"{path}/full/ratings.csv", spec, f"{path}/raw", db)
     _csv(f"{path}/in", "part-1.csv", ARRIVAL_1)
-    first = stream_ingest.ingest_available(spark, f"{path}/in", spec, f"{path}/table")
-    assert first.count() == 3
+    assert stream_ingest.ingest_available(spark, f"{path}/in", spec, table).count() == 3 + len(earlier)
     _csv(f"{path}/in", "part-2.csv", ARRIVAL_2)
-    out = stream_ingest.ingest_available(spark, f"{path}/in", spec, f"{path}/table")
+    stream_ingest.ingest_available(spark, f"{path}/in", spec, table)
+    out = spark.table(table)
     assert out.columns == ["userId", "movieId", "rating", "timestamp", "date_part"]
-    got = rows(out.select("userId", "movieId", "rating", "timestamp").collect())
-    assert got == rows(ARRIVAL_1 + ARRIVAL_2)
-    # A third run with nothing new adds nothing.
-    assert stream_ingest.ingest_available(spark, f"{path}/in", spec, f"{path}/table").count() == 6
+    assert rows(out.select("userId", "movieId", "rating", "timestamp").collect()) == rows(earlier + ARRIVAL_1 + ARRIVAL_2)
+    # A third run with nothing new adds nothing, and another catalog finds the same rows.
+    assert stream_ingest.ingest_available(spark, f"{path}/in", spec, table).count() == 6 + len(earlier)
+    later = tables.open_database(spark, f"{db}_later", f"{path}/warehouse")
+    assert spark.table(f"{later}.ratings").where("date_part = DATE '2018-01-01'").count() == 1 + len(earlier)
+    with pytest.raises(ValueError, match="a stream adds rows"):
+        tables.replace_partitions(spark.table(table), table)
+
+
+def test_replaced_table_takes_all_files_again(spark, work):
+    path, db = work
+    spec, table = ingest.spec_for("ratings"), f"{db}.ratings"
+    _csv(f"{path}/in", "part-1.csv", ARRIVAL_1)
+    stream_ingest.ingest_available(spark, f"{path}/in", spec, table)
+    _csv(f"{path}/full", "ratings.csv", ARRIVAL_2)
+    assert ingest.ingest_file(spark, f"{path}/full/ratings.csv", spec, f"{path}/raw", db).count() == 3
+    assert stream_ingest.ingest_available(spark, f"{path}/in", spec, table).count() == 6
 
 
 def _arrive(spark, folder, batch):

@@ -1,7 +1,11 @@
 """Published tables: staged replace, month partition overwrite, month pruning, external registration, ingest."""
 
 import os
+import subprocess
+import sys
 import uuid
+import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from reelstats.sources import tables
 @pytest.fixture()
 def db(spark, scratch):
     name = f"t_{uuid.uuid4().hex[:8]}"
-    return tables.ensure_database(spark, name, f"{scratch}/{name}")
+    return tables.open_database(spark, name, f"{scratch}/{name}")
 
 
 def _ratings(spark, rows):
@@ -113,3 +117,82 @@ def test_ingest_dataset_loads_all_files_and_reports_a_bad_one(spark, db, scratch
         fh.write("movieId,imdbId,tmdbId\n1,12,5\n")
     counts = dict(ingest.ingest_dataset(spark, folder, f"{scratch}/raw-{db}", db).collect())
     assert counts == {"ratings": 2, "tags": 1, "movies": 2, "links": 1, "genome_scores": 1, "genome_tags": 1}
+
+
+def _files_in_order(table, key):
+    """The key's values in each data file of a table's current version, file by file."""
+    import pyarrow.parquet as pq
+
+    return [pq.read_table(f.removeprefix("file://"), partitioning=None)[key].to_pylist() for f in sorted(table.inputFiles())]
+
+
+def test_clustered_files_hold_sorted_disjoint_key_ranges(spark, db):
+    scores = spark.range(20_000).selectExpr("(id * 7919) % 500 AS movieId", "id AS tagId", "0.5D AS relevance")
+    out = tables.replace_table(scores, f"{db}.genome_scores", cluster_by=("movieId",), num_partitions=4)
+    files = _files_in_order(out, "movieId")
+    assert len(files) >= 2
+    assert all(f == sorted(f) for f in files)
+    ranges = sorted((f[0], f[-1]) for f in files)
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_partitioned_files_are_sorted_by_user(spark, db):
+    ratings = with_month(spark.range(5_000).selectExpr("(id * 31) % 400 AS userId", "id AS movieId", "3.0D AS rating", f"{JAN} + id % 3 * 2600000 AS timestamp"))
+    out = tables.replace_table(ratings, f"{db}.ratings", ("date_part",), ("userId", "movieId"))
+    assert all(f == sorted(f) for f in _files_in_order(out, "userId"))
+
+
+def test_stop_before_the_switch_keeps_the_table(spark, db, monkeypatch):
+    t = f"{db}.ratings"
+    rows = with_month(_ratings(spark, [(1, 1, 4.0, JAN)]))
+    tables.replace_table(rows, t, ("date_part",))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "_publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        tables.replace_table(rows.limit(0), t, ("date_part",))
+    monkeypatch.undo()
+    location = spark.catalog.getDatabase(db).locationUri
+    later = tables.open_database(spark, f"{db}_later", location)
+    assert spark.table(t).count() == spark.table(f"{later}.ratings").count() == 1
+    assert tables.replace_table(rows.limit(0), t, ("date_part",)).count() == 0
+
+
+def test_malformed_file_keeps_the_earlier_raw_copy(spark, scratch):
+    root = f"{scratch}/raw-{uuid.uuid4().hex}"
+    path = tables.land_parquet(spark.range(3), root, "numbers.csv")
+    with pytest.raises(Exception, match="made up"):
+        tables.land_parquet(spark.range(3).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), root, "numbers.csv")
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_jobs_of_separate_processes_share_tables(spark, scratch):
+    """Load an archive twice, then build the summary, each as a submitted job that knows only locations."""
+    folder = f"{scratch}/jobs-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    # Made-up members of the dataset's archive.
+    members = {
+        "ratings.csv": f"userId,movieId,rating,timestamp\n1,1,4.0,{JAN}\n2,1,3.0,{FEB}\n",
+        "tags.csv": f"userId,movieId,tag,timestamp\n1,1,funny,{MAR}\n",
+        "movies.csv": "movieId,title,genres\n1,A (2000),Comedy\n2,B,(none)\n",
+        "links.csv": "movieId,imdbId,tmdbId\n1,12,5\n",
+        "genome-scores.csv": "movieId,tagId,relevance\n1,1,0.5\n",
+        "genome-tags.csv": "tagId,tag\n1,funny\n",
+    }
+    with zipfile.ZipFile(f"{folder}/dataset.zip", "w") as z:
+        for name, text in members.items():
+            z.writestr(f"ml/{name}", text)
+
+    def run(job, *arguments):
+        command = [sys.executable, "-m", f"reelstats.plans.{job}", "--warehouse", f"{folder}/warehouse", *arguments]
+        options = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=4 pyspark-shell"
+        subprocess.run(command, check=True, cwd=folder, timeout=600, env=os.environ | {"PYTHONPATH": str(Path(__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": options})
+
+    for _ in range(2):
+        run("ingest", "--source", f"{folder}/dataset.zip", "--raw-root", f"{folder}/raw")
+    run("summary")
+    db = tables.open_database(spark, f"j_{uuid.uuid4().hex[:8]}", f"{folder}/warehouse")
+    assert [tuple(r) for r in spark.table(f"{db}.movies_ratings").collect()] == [(1, "A (2000)", 3.5)]
+    assert {t.name for t in spark.catalog.listTables(db)} == {"ratings", "tags", "movies", "links", "genome_scores", "genome_tags", "movies_ratings"}
