@@ -23,12 +23,13 @@ def genome_top_tags(scores: DataFrame, genome_tags: DataFrame, k: int = 3) -> Da
     WindowGroupLimit: each task keeps only its top k per film before the
     shuffle, so a film's 1,128 scores are never shipped whole.
     """
-    return _strongest(scores, k).join(genome_tags.select("tagId", "tag"), "tagId", "left").select(
+    return strongest(scores, k).join(genome_tags.select("tagId", "tag"), "tagId", "left").select(
         "movieId", F.col("rank").cast("int").alias("rank"), "tagId", "tag", "relevance"
     )
 
 
-def _strongest(scores: DataFrame, k: int) -> DataFrame:
+def strongest(scores: DataFrame, k: int) -> DataFrame:
+    """The k scores with the highest relevance of each film, with their rank."""
     w = Window.partitionBy("movieId").orderBy(F.col("relevance").desc(), F.col("tagId").asc())
     return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
@@ -57,7 +58,7 @@ def tag_genome_agreement(tags: DataFrame, scores: DataFrame, genome_tags: DataFr
     )
     vocabulary = genome_tags.select("tagId", F.col("tag").alias("text"))
     relevance = scores.select("movieId", "tagId", "relevance")
-    films = _strongest(scores, k).groupBy("movieId").agg(F.collect_list("tagId").alias("top"))
+    films = strongest(scores, k).groupBy("movieId").agg(F.collect_list("tagId").alias("top"))
     known = texts.join(films, "movieId").join(vocabulary, "text", "left").join(relevance, ["movieId", "tagId"], "left")
     return known.groupBy("movieId").agg(
         F.count("*").alias("n_texts"),

@@ -7,9 +7,14 @@ threshold) and never compares rows pairwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Copies of a row that one task writes out together.
+_COPIES = 100_000
+
 
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings rows whose movieId is null or matches no movies row, copies kept."""
@@ -65,3 +70,24 @@ def rating_revisions(ratings: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_time"),
     )
     return agg.where(F.col("n_values") >= 2)
+
+
+def screen_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every ratings row with the reason why it isn't fit for analysis, or null.
+
+    The first that applies: "missing value", "off scale" (not a half step from 0.5 to 5), "unknown film", or "copy" for
+    all but one of equal rows. Equal rows are counted on every task before the shuffle and written out again at the end,
+    very many of them in parts, so that no task gets all copies of a row.
+    """
+    columns = ["userId", "movieId", "rating", "timestamp"]
+    known = movies.select("movieId", F.lit(True).alias("known")).distinct()
+    counted = ratings.groupBy(*columns).agg(F.count("*").alias("n")).join(known, "movieId", "left")
+    missing = reduce(lambda a, b: a | b, (F.col(c).isNull() for c in columns))
+    fault = F.when(missing, "missing value").when(~F.col("rating").isin(*(n / 2 for n in range(1, 11))), "off scale")
+    fault = fault.when(F.col("known").isNull(), "unknown film")
+    last = F.floor((F.col("n") - 1) / _COPIES)
+    parts = counted.select(*columns, fault.alias("fault"), "n", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("part"))
+    in_part = F.least(F.lit(_COPIES), F.col("n") - F.col("part") * _COPIES).cast("int")
+    each = parts.repartition(*columns, "part").select(*columns, "fault", "part", F.explode(F.sequence(F.lit(1), in_part)).alias("place"))
+    again = (F.col("part") > 0) | (F.col("place") > 1)
+    return each.select(*columns, F.coalesce("fault", F.when(again, "copy")).alias("reason"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.dates import epoch_to_timestamp, month_start, utc_date, with_month
-from reelstats.operators import genome, genres, quality, ratings, tags
+from reelstats.operators import catalogue, genome, genres, quality, ratings, tags, tastes
 from reelstats.sources.parquet import read_parquet_table as _t
 
 
@@ -158,6 +158,32 @@ def top_rated_movies(spark: SparkSession, d: str) -> DataFrame:
     return ratings.top_rated(ratings.film_means_with_counts(_t(spark, d, "movies"), _t(spark, d, "ratings")), 10, 50)
 
 
+def movie_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """One record for each film: title, genres, external ids, ratings, tags and strongest genome tags."""
+    names = ("movies", "links", "ratings", "tags", "genome_scores", "genome_tags")
+    return catalogue.movie_profiles(*(_t(spark, d, name) for name in names))
+
+
+def similar_movies(spark: SparkSession, d: str) -> DataFrame:
+    """For each scored film, the ten others whose genome tags are most like its own."""
+    return catalogue.similar_movies(_t(spark, d, "genome_scores"), 10)
+
+
+def screen_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """Every ratings row with the reason why it isn't fit for analysis, if there is one."""
+    return quality.screen_ratings(_t(spark, d, "ratings"), _t(spark, d, "movies"))
+
+
+def current_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """Each user's current rating of each film, from all deliveries."""
+    return ratings.current_ratings(_t(spark, d, "rating_drops"))
+
+
+def predict_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """Ratings given since 2023, and what a model of the earlier ones expected."""
+    return tastes.predict_ratings(_t(spark, d, "rating_drops"))
+
+
 # SQL statements (DuckDB dialect) stating what each report returns, over views
 # named after the tables. Tests compare the Spark jobs with these.
 MONTH_OF_TIMESTAMP_SQL = "CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS DATE)"
@@ -355,7 +381,40 @@ ORDER BY avgRating DESC, n_ratings DESC, f.movieId, f.title NULLS FIRST
 LIMIT 10
 """
 
+MOVIE_PROFILES_SQL = """
+WITH films AS (SELECT DISTINCT movieId, title, genres FROM movies),
+     r AS (SELECT movieId, count(rating) AS n, avg(rating) AS mean FROM ratings GROUP BY movieId),
+     t AS (SELECT movieId, count(*) AS n FROM tags GROUP BY movieId),
+     ranked AS (SELECT s.movieId, g.tag, row_number() OVER (PARTITION BY s.movieId ORDER BY s.relevance DESC, s.tagId) AS rank
+                FROM genome_scores s JOIN genome_tags g ON s.tagId = g.tagId),
+     top AS (SELECT movieId, list(tag ORDER BY rank) AS tags FROM ranked WHERE rank <= 3 GROUP BY movieId)
+SELECT f.movieId, f.title,
+       CASE WHEN f.genres IS NULL OR f.genres IN ('', '(none)') THEN CAST([] AS VARCHAR[]) ELSE string_split(f.genres, '|') END AS genres,
+       l.imdbId, l.tmdbId, coalesce(r.n, 0) AS n_ratings, r.mean AS avgRating, coalesce(t.n, 0) AS n_tags,
+       coalesce(top.tags, CAST([] AS VARCHAR[])) AS top_tags
+FROM films f LEFT JOIN links l ON l.movieId = f.movieId LEFT JOIN r ON r.movieId = f.movieId
+LEFT JOIN t ON t.movieId = f.movieId LEFT JOIN top ON top.movieId = f.movieId
+"""
+
+SCREEN_RATINGS_SQL = """
+SELECT *, CASE
+  WHEN userId IS NULL OR movieId IS NULL OR rating IS NULL OR timestamp IS NULL THEN 'missing value'
+  WHEN rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) THEN 'off scale'
+  WHEN movieId NOT IN (SELECT movieId FROM movies) THEN 'unknown film'
+  WHEN row_number() OVER (PARTITION BY userId, movieId, rating, timestamp) > 1 THEN 'copy' END AS reason
+FROM ratings
+"""
+
+CURRENT_RATINGS_SQL = """
+SELECT userId, movieId, rating, timestamp, dropId, line FROM rating_drops
+WHERE userId IS NOT NULL AND movieId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC NULLS LAST, dropId DESC, line DESC) = 1
+"""
+
 QUERY_SQL = {
+    "movie_profiles": MOVIE_PROFILES_SQL,
+    "screen_ratings": SCREEN_RATINGS_SQL,
+    "current_ratings": CURRENT_RATINGS_SQL,
     "movie_avg_rating": MOVIE_AVG_RATING_SQL,
     "genre_avg_rating": GENRE_AVG_RATING_SQL,
     "tag_genome_agreement": TAG_GENOME_AGREEMENT_SQL,

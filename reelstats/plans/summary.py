@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators import ratings as ops
 from reelstats.plans.ingest import row_counts
@@ -58,6 +59,13 @@ def refresh_dashboard(
     return row_counts(spark, [summary, bands, activity], database)
 
 
+def store_screened_ratings(screened: DataFrame, database: str, fit: str = "ratings_fit", aside: str = "ratings_set_aside") -> DataFrame:
+    """Store screened ratings in two tables, fit rows without the empty reason; return the rows of both."""
+    good = tables.replace_table(screened.where("reason is null").drop("reason"), f"{database}.{fit}")
+    faulty = tables.replace_table(screened.where("reason is not null"), f"{database}.{aside}")
+    return good.withColumn("reason", F.lit(None).cast("string")).unionByName(faulty)
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description="Rebuild movies_ratings (and optionally the dashboard tiles).")
     p.add_argument("--warehouse", required=True, help="location of the published tables' database")

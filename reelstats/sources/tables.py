@@ -256,6 +256,30 @@ def replace_partitions(
     return spark.table(table)
 
 
+def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str], file_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite a partitioned table so that each partition has one file, or at most one for every ``file_bytes`` begun.
+
+    Rows stay as they are and are sorted by ``sort_by`` in each file. The new files are a new version of the table, which
+    takes effect when all are written.
+    """
+    version = _single(spark, table)
+    by = list(version.partition_by)
+    rows = spark.table(table)
+    files = rows.select(*(F.col(c).alias(f"of_{c}") for c in by), "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(*(f"of_{c}" for c in by)).agg(F.ceil(F.sum("file_size") / file_bytes).alias("pieces"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in by]
+    piece = F.pmod(F.xxhash64(*(c for c in rows.columns if c not in by)), F.col("pieces"))
+    dealt = rows.join(F.broadcast(sizes), same).repartition(*by, piece)  # one row for each partition folder
+    return replace_table(dealt.select(*rows.columns).sortWithinPartitions(*by, *sort_by), table, by)
+
+
+def partition_files(spark: SparkSession, table: str) -> DataFrame:
+    """The number of rows and of data files of each partition of a table."""
+    by = _single(spark, table).partition_by
+    rows = spark.table(table).select(*by, "_metadata.file_path")
+    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), F.countDistinct("file_path").alias("n_files"))
+
+
 def streamed_folder(spark: SparkSession, table: str) -> str:
     """The folder in which a stream adds rows to the table's latest version; a replaced table starts a new one."""
     return f"{_home(spark, table)}/{_streamed(_latest(spark, table))}"

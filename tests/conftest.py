@@ -11,7 +11,7 @@ REPO = Path(__file__).resolve().parents[1]
 if str(REPO) not in sys.path:
     sys.path.insert(0, str(REPO))
 
-TABLES = ("movies", "links", "ratings", "tags", "genome_scores", "genome_tags")
+TABLES = ("movies", "links", "ratings", "tags", "genome_scores", "genome_tags", "rating_drops")
 
 
 @pytest.fixture(scope="session")
