@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.storage import stored
+
 #: Usual notices of public licences.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -113,7 +115,7 @@ def file_licences(
     path, whatever the number of its rows; null paths are left out, null texts count as empty. Other columns are not read.
     """
     rows = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text")).where("path is not null")
-    own = own_licences(rows, templates, least)
+    own = stored(own_licences(rows, templates, least), "notices")  # used twice, and costly to find
     directory, name = F.regexp_extract("path", r"^(.*)/", 1), F.regexp_extract("path", r"([^/]*)$", 1)
     speaking = own.where(name.rlike(DIRECTORY_FILES)).groupBy(directory.alias("origin"))
     speaking = speaking.agg(F.min(F.struct((-F.col("score")).alias("order"), "licence", "score")).alias("of_directory"))
