@@ -4,17 +4,20 @@ Vectors get codes of `CODE_BITS` bits, the signs after rotations that are learne
 of the vectors as they can. Codes are cut into substrings of 16 bits, each with an index of its own. Two codes within
 `radius` bits of each other have, by the pigeonhole principle, a substring within radius / number of substrings, so
 probing every index for the values that near finds all of them. What it finds within the radius is ranked by the vectors.
+Queries that have too few vectors within the radius, such as those far from all others, are compared with every vector.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.storage import stored
+
 CODE_BITS = 128
 _SUBSTRING = 16
 #: Rows on which rotations and radius are learned, at most.
@@ -123,7 +126,8 @@ def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", neighbours: int = 20
 ) -> DataFrame:
-    """For each query the `neighbours` rows of `vectors` with the largest inner product that the index finds.
+    """For each query the `neighbours` rows of `vectors` with the largest inner product that the index finds, or all others
+    if there are fewer.
 
     Returns query_id, rank (from 1, ties to the smaller id), id (as `id_col`) and score (the inner product in double
     precision). A query's own id is no neighbour of it. Rows whose vector is null, zero, or has null or non-finite
@@ -139,7 +143,21 @@ def nearest_neighbours(
     rows, asked = (x.where(F.size("vector") == most["size"]) for x in (rows, asked))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
     codes = learn_codes(_matrix(sample["vector"]), most["norm"], neighbours)
-    blocks = -(-most["count"] // BLOCK)
+    everything = replace(codes, radius=CODE_BITS)
+    if most["count"] <= neighbours:
+        found = _nearest(rows, asked, everything, most["count"], neighbours)
+    else:
+        near = stored(_nearest(rows, asked, codes, most["count"], neighbours).where(F.size("best") == neighbours), "neighbours")
+        short = asked.join(near, asked["id"] == near["query_id"], "left_anti")
+        found = near if short.isEmpty() else near.union(_nearest(rows, short, everything, most["count"], neighbours))
+    ranked = found.select("query_id", F.posexplode("best").alias("rank", "row"))
+    return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), F.col("row.id").alias(id_col), "row.score")
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, codes: Codes, count: int, neighbours: int) -> DataFrame:
+    """query_id and best: up to `neighbours` of the `count` rows within the codes' radius, the best first."""
+    kind = rows.schema["id"].dataType.simpleString()
+    blocks = -(-count // BLOCK)
     query_blocks = max(1, -(-asked.count() // QUERIES))
     left = rows.withColumn("block", _own(blocks)).withColumn("part", _every(query_blocks))
     right = asked.withColumn("part", _own(query_blocks)).withColumn("block", _every(blocks))
@@ -147,8 +165,7 @@ def nearest_neighbours(
     found = pairs.applyInArrow(_search(codes, neighbours), f"query_id {kind}, id {kind}, score double")
     # Each block gives at most `neighbours` rows for a query.
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("least"), "id", "score"))), 1, neighbours)
-    ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "row"))
-    return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), F.col("row.id").alias(id_col), "row.score")
+    return found.groupBy("query_id").agg(best.alias("best"))
 
 
 def _own(blocks: int):

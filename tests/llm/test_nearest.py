@@ -45,6 +45,26 @@ def test_recall_over_several_blocks(spark, monkeypatch, unit):
     assert np.mean(shared) >= 0.9
 
 
+def test_queries_far_from_all_others(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 400)
+    rng = np.random.default_rng(2)
+    data = np.repeat(rng.normal(size=(30, 32)), 40, axis=0) + 0.01 * rng.normal(size=(1200, 32))
+    data[:5] = -data[40::240] * 0.9 + 0.1 * rng.normal(size=(5, 32))
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    frame = vectors(spark, rows)
+    got, want = found(nearest_neighbours(frame, frame.where("vec_id % 100 = 0 or vec_id < 5"))), exact(rows, [*range(5), *range(100, 1200, 100)], 20)
+    assert {q: len(near) for q, near in got.items()} == dict.fromkeys(want, 20)
+    assert all([i for i, _ in got[q]] == [i for i, _ in want[q]] for q in range(5))
+
+
+@pytest.mark.parametrize("count", [15, 20, 21])
+def test_all_candidates_if_there_are_few(spark, count):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(count, 16)))]
+    frame = vectors(spark, rows)
+    got, want = found(nearest_neighbours(frame, frame)), exact(rows, range(count), 20)
+    assert {q: [i for i, _ in near] for q, near in got.items()} == {q: [i for i, _ in near] for q, near in want.items()}
+
+
 def test_ties_and_few_candidates(spark):
     rows = [(i, [1.0, 0.0, 1.0]) for i in range(8, 0, -1)]
     frame = vectors(spark, rows)
