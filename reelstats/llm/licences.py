@@ -3,6 +3,7 @@
 Notices are compared with templates by the cosine of their TF-IDF vectors, where a term's weight falls with the number of
 files that have it. Few lines come near a template, so a first pass over all texts uses only the weights of the templates'
 own terms, a small table, with the least weight there is for others: what can't reach the threshold even so is dropped.
+Most lines have none of the rare terms without which no template can be near, and are dropped before that.
 The lines left are then joined with the document frequencies of all their terms.
 """
 
@@ -17,26 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.licence_texts import TEMPLATES
 from reelstats.llm.storage import stored
 
-#: Usual notices of public licences.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
 #: Names of files that speak for their directory; a page's address may end with the directory itself.
 DIRECTORY_FILES = r"(?i)^((un)?licen[cs]e|copying|notice|readme|index)?(\.\w+)?$"
 _TERM = re.compile(r"[^\W_]+")
 _MARKS = re.compile(r"^[\s#*/;%!-]+", re.MULTILINE)
+#: BSD licences begin alike and differ in later clauses, so their texts are compared only as a whole.
+_BSD = re.compile(r"redistribution\W+and\W+use\W+in\W+source\b.{0,600}?\bredistributions\W+of\W+source\b.{0,600}?\bredistributions\W+in\W+binary\b.{0,3000}?\bsuch\W+damages?\b", re.IGNORECASE | re.DOTALL)
 
 
 def terms(text: str) -> list[str]:
@@ -44,7 +34,10 @@ def terms(text: str) -> list[str]:
 
 
 def _passages(text: str) -> Iterator[str]:
-    """Every line, and every paragraph of several lines without the comment marks at their starts."""
+    """Whole BSD licences, and of the rest every line, and every paragraph of several lines without the comment marks at
+    their starts."""
+    yield from _BSD.findall(text)
+    text = _BSD.sub("\n\n", text)
     yield from text.split("\n")
     for paragraph in re.split(r"\n[\s#*/;%!-]*\n", text):
         if "\n" in paragraph.strip():
@@ -62,6 +55,18 @@ def weight(files: int, having: int) -> float:
     return 1 + math.log((1 + files) / (1 + having))
 
 
+def _needed(vector: dict[str, float], having: dict[str, int], square: float) -> list[str]:
+    """The template's rarest terms: all others together are shorter than the root of `square`, so that a passage with none
+    of these can't reach the threshold."""
+    common = sorted(vector, key=lambda t: (-having[t], t))
+    total = 0.0
+    for i, term in enumerate(common):
+        total += vector[term] ** 2
+        if total >= square * (1 - 1e-9):
+            return common[i:]
+    return []
+
+
 def own_licences(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.7) -> DataFrame:
     """files: columns path and text. Returns path, licence and score for those with a passage whose cosine to a template
     is at least `least`: the best one, ties to the first licence by name."""
@@ -72,7 +77,11 @@ def own_licences(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     known = dict.fromkeys(vocabulary, 0) | {r.term: r.having for r in frequencies.where(F.col("term").isin(vocabulary)).collect()}
     weights = {t: weight(total, having) for t, having in known.items()}
     vectors = [(licence, {t: n * weights[t] for t, n in c.items()}) for licence, c in counted]
-    vectors = [(licence, v, math.sqrt(sum(x * x for x in v.values()))) for licence, v in vectors]
+    vectors = sorted(((licence, v, math.sqrt(sum(x * x for x in v.values()))) for licence, v in vectors), key=lambda v: v[0])
+    needed: dict[str, list[int]] = {}
+    for i, (_, vector, norm) in enumerate(vectors):
+        for term in _needed(vector, known, (least * norm) ** 2):
+            needed.setdefault(term, []).append(i)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,16 +89,23 @@ def own_licences(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
             for path, text in zip(batch.column("path").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 for number, passage in enumerate(_passages(text or "")):
                     counts = Counter(terms(passage))
-                    shared = {t: n * weights[t] for t, n in counts.items() if t in weights}
-                    if not shared:
+                    if needed.keys().isdisjoint(counts):
                         continue
+                    shared = {t: n * weights[t] for t, n in counts.items() if t in weights}
                     square = sum(x * x for x in shared.values())
                     other = {t: n for t, n in counts.items() if t not in weights}
                     length = math.sqrt(square + sum(n * n for n in other.values()))
-                    for licence, vector, norm in vectors:
-                        dot = sum(x * vector.get(t, 0.0) for t, x in shared.items())
-                        if dot >= least * norm * length * (1 - 1e-9):
-                            rows.append((path, number, licence, dot / norm, square, list(other.items())))
+                    if square < (least * length) ** 2 * (1 - 1e-9):
+                        continue
+                    # The passage's own length is the same for all templates, so the nearest is known here.
+                    dot, licence = 0.0, None
+                    for i in sorted({i for t in needed.keys() & counts.keys() for i in needed[t]}):
+                        name, vector, norm = vectors[i]
+                        product = sum(x * shared.get(t, 0.0) for t, x in vector.items()) / norm
+                        if product > dot * (1 + 1e-12):
+                            dot, licence = product, name
+                    if dot >= least * length * (1 - 1e-9):
+                        rows.append((path, number, licence, dot, square, list(other.items())))
             types = (pa.string(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.map_(pa.string(), pa.int64()))
             columns = zip(*rows, strict=True) if rows else [[]] * len(types)
             arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]

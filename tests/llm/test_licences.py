@@ -60,6 +60,52 @@ def test_notice_over_several_comment_lines(spark):
     assert found(file_licences(files(spark, [("x.sh", text), ("y.sh", "echo " * 100_000)]))) == {"x.sh": ("BSD-3-Clause", "x.sh"), "y.sh": (None, None)}
 
 
+GNU = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+BSD = """Copyright (c) 2020, Some Body
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES HOWEVER CAUSED, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ENDORSE = """
+* The name of the author may not be used to endorse or promote products
+  derived from this software without specific prior written permission.
+"""
+MIT_TEXT = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so{}'
+
+
+def test_relatives_are_told_apart(spark):
+    """Notices as they are usually written; the copyright holder is made up."""
+    texts = [
+        ("GPL-2.0", GNU.format("program", "", "2")), ("GPL-3.0", GNU.format("program", "", "3")), ("GPL-2.0", GNU.format("file", "", "2")),
+        ("LGPL-2.1", GNU.format("library", "Lesser ", "2.1")), ("LGPL-3.0", GNU.format("library", "Lesser ", "3")),
+        ("LGPL-2.0", GNU.format("library", "Library ", "2")), ("AGPL-3.0", GNU.format("program", "Affero ", "3")),
+        ("GPL-2.0", "        GNU GENERAL PUBLIC LICENSE\n           Version 2, June 1991\n\n Copyright (C) 1989, 1991"),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-SA-3.0", "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 United States License."),
+        ("CC-BY-NC-ND-4.0", "Text licensed under CC BY-NC-ND 4.0"), ("CC0-1.0", "Licensed under CC0 1.0"),
+        ("BSD-2-Clause", BSD.format("")), ("BSD-3-Clause", BSD.format(ENDORSE)),
+        ("MIT", MIT_TEXT.format(", subject to the following conditions:")), ("MIT-0", MIT_TEXT.format(".")),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ]
+    others = [(f"other{i}", "Some page about a film of the year 2020 and its 3 actors") for i in range(60)]
+    got = found(file_licences(files(spark, [(f"{i}/x", text) for i, (_, text) in enumerate(texts)] + others)))
+    assert [got[f"{i}/x"][0] for i in range(len(texts))] == [licence for licence, _ in texts]
+
+
 def test_repeated_paths_and_no_rows(spark):
     assert found(file_licences(files(spark, [("a/x", MIT), ("a/x", MIT), ("a/x", "")]))) == {"a/x": ("MIT", "a/x")}
     assert file_licences(files(spark, [])).count() == 0
