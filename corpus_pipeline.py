@@ -22,10 +22,11 @@ from reelstats.llm.suffix_dedup import remove_repeated_bytes
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that rules learned from the table of labels score at 0.3 or more. Rules are learned from 20,000 labels at
-    most; all documents are scored."""
+    """Documents that rules learned from the table of labels score at 0.3 or more. Rules are learned from 20,000 labels of
+    these documents at most; all documents are scored."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out("doc_id") & F.col("quality").isin(0, 1))
-    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    labels = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE), "labels")  # used twice
     labelled = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
     rules = learn_rules(text_statistics(labelled), labels)
     rows = docs.select(F.struct("*").alias("row"), "text")

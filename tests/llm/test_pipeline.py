@@ -53,6 +53,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(different)
 
 
+def test_quality_is_learned_from_few_of_the_labelled_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "SAMPLE", 250)
+    clean = {i: words(i, 60) for i in range(150)}
+    shouted = {i: words(i, 60).upper() for i in range(150, 250)}
+    labels = [(i, int(i < 150)) for i in range(250)] + [(i, i % 2) for i in range(1_000, 31_000)]
+    path = folder(spark, tmp_path, list((clean | shouted).items()), labels=labels)
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.good_quality(spark, docs, path).collect()} == set(clean)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_odd_rows_and_none(spark, tmp_path, rows):
     """Rows without words are one group, as are copies; without labels all rows are kept by the first stage."""
