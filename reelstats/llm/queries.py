@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.llm.conversations import repair_conversations
 from reelstats.llm.decontaminate import remove_test_items
 from reelstats.llm.licences import file_licences
+from reelstats.llm.main_text import page_texts
 from reelstats.llm.nearest import nearest_neighbours
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.passage_dedup import remove_repeated_passages
@@ -18,6 +21,7 @@ from reelstats.llm.simhash import near_duplicates
 from reelstats.llm.storage import new_folder, stored
 from reelstats.llm.suffix_dedup import remove_repeated_bytes
 from reelstats.llm.token_files import read_token_files, write_token_files
+from reelstats.llm.whitening import whiten
 
 #: Documents with at least this quality score are kept.
 KEEP_FROM = 0.3
@@ -104,3 +108,19 @@ def page_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace(hidden, r"(?i)</?(p|div|br|li|h\d|tr|article|footer|header|section|title|pre)\b[^>]*>", "\n"), r"<[^>]*>", " ")
     pages = _table(spark, sf_dir, "pages").select("page_id", path.alias("path"), text.alias("text"))
     return pages.select("page_id", "path").join(file_licences(pages), "path", "left").select("page_id", "path", "licence", "score", "origin")
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, notices, adverts and readers' comments."""
+    return page_texts(_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's first 32 whitened components."""
+    return whiten(_table(spark, sf_dir, "embeddings"), components=32)
+
+
+def conversation_reports(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of each of these conversations; those without turns have neither."""
+    found = conversations.join(repair_conversations(turns), "conv_id", "left")
+    return found.na.fill(0).na.fill({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
