@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+from reelstats.llm import conversations
 from reelstats.llm.conversations import Repair, repair_conversations, repaired_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string, cost string, id string"
@@ -70,8 +71,9 @@ def test_empty_table(spark):
     assert repair_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_edits_of_long_conversations_leave_memory():
-    repair, count = Repair(), 1_200_000
+def test_edits_of_long_conversations_leave_memory(monkeypatch):
+    monkeypatch.setattr(conversations, "_IN_MEMORY", 1_000)
+    repair, count = Repair(), 300_000
     for turn in range(count):
         repair.add(turn, "user" if turn % 2 else "assistant", "x.", False)
     assert repair.steps._rolled
