@@ -1,8 +1,8 @@
 """Published tables: versions, raw landing, external registration and layout.
 
 A table outlives the job that wrote it. Every version is written to a folder of its own,
-``<database location>/<table>/version-<id>``, and takes effect when one row that names it is appended to the small
-table ``<database location>/<table>/published``. A job that fails or is stopped before that changes nothing, and a later
+``<database location>/<table>/version-<id>``, and takes effect when one small file that names it is added to
+``<database location>/<table>/published``. A job that fails or is stopped before that changes nothing, and a later
 process finds all tables from the database's location alone (:func:`open_database`), also without a shared catalog.
 The library removes no earlier version: readers may still use it, and storage rules can clear old folders.
 
@@ -16,21 +16,35 @@ film never lands in a single task unless its rows share the full key.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from reelstats.sources import files
+
 _STREAMED = "streamed-"
-_PUBLISHED = "table string, number long, folders array<string>, partition_by array<string>, columns string"
-_PUBLISHED_NAMES = [field.split()[0] for field in _PUBLISHED.split(", ")]
+#: The last version of each table that this process has seen, from which it looks for later ones.
+_SEEN: dict[str, int] = {}
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+@dataclass(frozen=True)
+class Version:
+    """Where the rows of a version of a table lie, and what the job that wrote it wants to remember."""
+
+    number: int
+    folders: list[str]
+    partition_by: list[str]
+    columns: str
+    notes: dict = field(default_factory=dict)
+
+
 def table_name_for_file(file_name: str) -> str:
     """Table name of a source file: its name up to the first dot, hyphens turned into underscores."""
     base = file_name.rstrip("/").rsplit("/", 1)[-1].split(".", 1)[0].replace("-", "_")
@@ -65,9 +79,11 @@ def open_database(spark: SparkSession, database: str, location: str) -> str:
         raise ValueError(f"bad database name {database!r}")
     loc = location.replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{loc}'")
-    latest = _published(spark, f"{_location(spark, database)}/*").groupBy("table").agg(F.max("number").alias("number"))
-    for row in latest.collect():  # one row for each table
-        _register(spark, f"{database}.{row.table}", _latest(spark, f"{database}.{row.table}"))
+    home = _location(spark, database)
+    for name in files.names(spark, home):
+        version = _latest(spark, f"{database}.{name}") if _NAME.match(name) else None
+        if version:
+            _register(spark, f"{database}.{name}", version)
     return database
 
 
@@ -81,28 +97,33 @@ def _home(spark: SparkSession, table: str) -> str:
     return f"{_location(spark, db)}/{name}"
 
 
-def _published(spark: SparkSession, home: str) -> DataFrame:
-    try:
-        return spark.read.schema(_PUBLISHED).parquet(f"{home}/published")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], _PUBLISHED)
+def _latest(spark: SparkSession, table: str) -> Version | None:
+    home = _home(spark, table)
+    if home not in _SEEN:
+        numbers = [int(n.removesuffix(".json")) for n in files.names(spark, f"{home}/published") if n.endswith(".json")]
+        if not numbers:
+            return None
+        _SEEN[home] = max(numbers)
+    while files.exists(spark, _record(home, _SEEN[home] + 1)):  # others may have published since
+        _SEEN[home] += 1
+    return Version(**json.loads(files.read_text(spark, _record(home, _SEEN[home]))))
 
 
-def _latest(spark: SparkSession, table: str) -> Row | None:
-    return _published(spark, _home(spark, table)).orderBy(F.desc("number")).first()
+def _record(home: str, number: int) -> str:
+    return f"{home}/published/{number:012}.json"
 
 
-def _publish(spark: SparkSession, table: str, folders: Sequence[str], partition_by: Sequence[str], columns: str) -> None:
+def _publish(
+    spark: SparkSession, table: str, folders: Sequence[str], partition_by: Sequence[str], columns: str, notes: dict | None = None
+) -> None:
     """Switch the table to these folders of its home, for all processes and for this session's catalog."""
     latest = _latest(spark, table)
-    row = (_split(table)[1], latest.number + 1 if latest else 1, list(folders), list(partition_by), columns)
-    spark.createDataFrame([row], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{_home(spark, table)}/published")
-    _register(spark, table, Row(*_PUBLISHED_NAMES)(*row))
+    version = Version(latest.number + 1 if latest else 1, list(folders), list(partition_by), columns, notes or {})
+    files.write_text(spark, _record(_home(spark, table), version.number), json.dumps(asdict(version)))
+    _register(spark, table, version)
 
 
-def _register(spark: SparkSession, table: str, version: Row) -> None:
+def _register(spark: SparkSession, table: str, version: Version) -> None:
     """Let the catalog's name stand for this version. Files aren't touched."""
     if spark.catalog.tableExists(table):
         kind = spark.catalog.getTable(table).tableType
@@ -119,7 +140,7 @@ def _register(spark: SparkSession, table: str, version: Row) -> None:
     _refresh(spark, table, version)
 
 
-def _refresh(spark: SparkSession, table: str, version: Row) -> None:
+def _refresh(spark: SparkSession, table: str, version: Version) -> None:
     if version.partition_by:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
@@ -137,11 +158,15 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def land_parquet(df: DataFrame, raw_root: str, file_name: str) -> str:
     """Write ``df`` unchanged as ``<raw_root>/<file name>.parquet``, replacing an earlier copy.
 
-    All rows are first read once in full, so a malformed file fails the job before the earlier copy is touched.
+    The rows are read once and written aside, so a malformed file fails the job before the earlier copy is touched.
     """
-    path = f"{raw_root.rstrip('/')}/{raw_name_for_file(file_name)}"
-    df.write.format("noop").mode("overwrite").save()
-    df.write.mode("overwrite").parquet(path)
+    spark, path = df.sparkSession, f"{raw_root.rstrip('/')}/{raw_name_for_file(file_name)}"
+    aside = f"{raw_root.rstrip('/')}/_{uuid.uuid4().hex}"
+    df.write.parquet(aside)
+    if files.exists(spark, path):
+        spark.read.schema(df.schema).parquet(aside).write.mode("overwrite").parquet(path)
+    else:
+        files.move(spark, aside, path)
     return path
 
 
@@ -209,7 +234,29 @@ def replace_table(
     return spark.table(table)
 
 
-def _single(spark: SparkSession, table: str) -> Row:
+def replace_with_state(df: DataFrame, table: str, columns: Sequence[str], shown: str, notes: dict) -> DataFrame:
+    """Replace ``table`` with these columns of the rows whose column ``shown`` is true.
+
+    All rows and columns stay beside it, as one version with ``notes``, for the job that makes the next one from them.
+    """
+    spark, version = df.sparkSession, f"version-{uuid.uuid4().hex}"
+    df.write.partitionBy(shown).parquet(f"{_home(spark, table)}/{version}")
+    folder = f"{version}/{shown}=true"
+    files.make_folder(spark, f"{_home(spark, table)}/{folder}")
+    _publish(spark, table, [folder], [], StructType([df.schema[c] for c in columns]).toDDL(), {**notes, "state": df.schema.json()})
+    return spark.table(table)
+
+
+def read_state(spark: SparkSession, table: str) -> tuple[DataFrame | None, dict]:
+    """The rows and notes that the last :func:`replace_with_state` left, or none."""
+    version = _latest(spark, table)
+    if version is None or "state" not in version.notes:
+        return None, {}
+    rows = spark.read.schema(StructType.fromJson(json.loads(version.notes["state"])))
+    return rows.parquet(f"{_home(spark, table)}/{version.folders[0].split('/')[0]}"), version.notes
+
+
+def _single(spark: SparkSession, table: str) -> Version:
     """The table's latest version, if its rows lie in one folder that jobs may write to."""
     version = _latest(spark, table)
     if version is None or any(f.startswith(_STREAMED) for f in version.folders):
@@ -217,7 +264,7 @@ def _single(spark: SparkSession, table: str) -> Row:
     return version
 
 
-def _fitting(df: DataFrame, version: Row) -> DataFrame:
+def _fitting(df: DataFrame, version: Version) -> DataFrame:
     """The columns of a version by name, with its types."""
     return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(version.columns)))
 
@@ -262,15 +309,18 @@ def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str], file_
     Rows stay as they are and are sorted by ``sort_by`` in each file. The new files are a new version of the table, which
     takes effect when all are written.
     """
-    version = _single(spark, table)
-    by = list(version.partition_by)
-    rows = spark.table(table)
-    files = rows.select(*(F.col(c).alias(f"of_{c}") for c in by), "_metadata.file_path", "_metadata.file_size").distinct()
-    sizes = files.groupBy(*(f"of_{c}" for c in by)).agg(F.ceil(F.sum("file_size") / file_bytes).alias("pieces"))
-    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in by]
-    piece = F.pmod(F.xxhash64(*(c for c in rows.columns if c not in by)), F.col("pieces"))
-    dealt = rows.join(F.broadcast(sizes), same).repartition(*by, piece)  # one row for each partition folder
-    return replace_table(dealt.select(*rows.columns).sortWithinPartitions(*by, *sort_by), table, by)
+    by = list(_single(spark, table).partition_by)
+    while True:
+        rows = spark.table(table)
+        # Files shrink when sorted, so partitions near the limit may need another round. Each has fewer files than before.
+        listed = rows.select(*(F.col(c).alias(f"of_{c}") for c in by), "_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = listed.groupBy(*(f"of_{c}" for c in by)).agg(F.count("*").alias("n_files"), F.ceil(F.sum("file_size") / file_bytes).alias("pieces"))
+        if sizes.where("n_files > pieces").isEmpty():
+            return rows
+        same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in by]
+        piece = F.pmod(F.xxhash64(*(c for c in rows.columns if c not in by)), F.col("pieces"))
+        dealt = rows.join(F.broadcast(sizes), same).repartition(*by, piece)  # one row for each partition folder
+        replace_table(dealt.select(*rows.columns).sortWithinPartitions(*by, *sort_by), table, by)
 
 
 def partition_files(spark: SparkSession, table: str) -> DataFrame:
@@ -285,7 +335,7 @@ def streamed_folder(spark: SparkSession, table: str) -> str:
     return f"{_home(spark, table)}/{_streamed(_latest(spark, table))}"
 
 
-def _streamed(version: Row | None) -> str:
+def _streamed(version: Version | None) -> str:
     folders = version.folders if version else ["only"]
     return next((f for f in folders if f.startswith(_STREAMED)), _STREAMED + folders[0])
 
