@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.dates import epoch_to_timestamp, month_start, utc_date, with_month
-from reelstats.operators import catalogue, genome, genres, quality, ratings, tags, tastes
+from reelstats.operators import catalogue, communities, genome, genres, history, quality, ratings, resemblance, tags, tastes
 from reelstats.sources.parquet import read_parquet_table as _t
 
 
@@ -184,6 +184,31 @@ def predict_ratings(spark: SparkSession, d: str) -> DataFrame:
     return tastes.predict_ratings(_t(spark, d, "rating_drops"))
 
 
+def recommend_movies(spark: SparkSession, d: str) -> DataFrame:
+    """For each user, the ten films they would probably like best among those they haven't rated."""
+    return tastes.recommend_films(_t(spark, d, "rating_drops"), _t(spark, d, "movies"), 10)
+
+
+def rating_against_earlier_mean(spark: SparkSession, d: str) -> DataFrame:
+    """Each rating beside the mean its film had just before."""
+    return history.ratings_with_earlier_mean(_t(spark, d, "ratings"))
+
+
+def film_mean_shifts(spark: SparkSession, d: str) -> DataFrame:
+    """The spans of time over which the opinion of each film was steady."""
+    return history.film_mean_shifts(_t(spark, d, "ratings"))
+
+
+def taste_communities(spark: SparkSession, d: str) -> DataFrame:
+    """The community of each film: up to eight, each of films that appeal to the same users."""
+    return communities.taste_communities(_t(spark, d, "rating_drops"))
+
+
+def film_title_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Films whose titles differ by a slip or two: candidates for double entries."""
+    return resemblance.film_title_variants(_t(spark, d, "movies"))
+
+
 # SQL statements (DuckDB dialect) stating what each report returns, over views
 # named after the tables. Tests compare the Spark jobs with these.
 MONTH_OF_TIMESTAMP_SQL = "CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS DATE)"
@@ -411,7 +436,21 @@ WHERE userId IS NOT NULL AND movieId IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC NULLS LAST, dropId DESC, line DESC) = 1
 """
 
+RATING_AGAINST_EARLIER_MEAN_SQL = """
+SELECT *, CASE WHEN movieId IS NULL OR timestamp IS NULL THEN 0 ELSE count(rating) OVER earlier END AS n_earlier,
+    CASE WHEN movieId IS NOT NULL AND timestamp IS NOT NULL THEN avg(rating) OVER earlier END AS earlierMean
+FROM ratings WINDOW earlier AS (PARTITION BY movieId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+FILM_TITLE_VARIANTS_SQL = """
+WITH films AS (SELECT DISTINCT movieId, title FROM movies WHERE length(title) >= 15)
+SELECT a.movieId, a.title, b.movieId AS otherMovieId, b.title AS otherTitle, CAST(levenshtein(a.title, b.title) AS INTEGER) AS distance
+FROM films a JOIN films b ON a.movieId < b.movieId WHERE levenshtein(a.title, b.title) <= 2
+"""
+
 QUERY_SQL = {
+    "rating_against_earlier_mean": RATING_AGAINST_EARLIER_MEAN_SQL,
+    "film_title_variants": FILM_TITLE_VARIANTS_SQL,
     "movie_profiles": MOVIE_PROFILES_SQL,
     "screen_ratings": SCREEN_RATINGS_SQL,
     "current_ratings": CURRENT_RATINGS_SQL,

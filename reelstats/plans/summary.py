@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import ratings as ops
+from reelstats.operators.activity import monthly_users
+from reelstats.operators.releases import only_in_one, row_changes
+from reelstats.operators.reliability import weighted_film_means
 from reelstats.plans.ingest import row_counts
 from reelstats.sources import tables
+from reelstats.sources.scratch import stored
 
 
 def _source(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -66,6 +70,37 @@ def store_screened_ratings(screened: DataFrame, database: str, fit: str = "ratin
     return good.withColumn("reason", F.lit(None).cast("string")).unionByName(faulty)
 
 
+def compare_releases(before: dict[str, DataFrame], after: dict[str, DataFrame], database: str) -> DataFrame:
+    """Rows before and after, removed and added, of each table of two releases.
+
+    The removed and added rows themselves are stored as ``<table>_removed`` and ``<table>_added`` for tables that changed.
+    Neither release is touched.
+    """
+    rows = []
+    for name in before:
+        changes = stored(row_changes(before[name], after[name]), f"{name}_changes")
+        removed, added = (F.greatest(F.col(a) - F.col(b), F.lit(0)) for a, b in (("n_before", "n_after"), ("n_after", "n_before")))
+        counts = [F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("n_before"), F.col("n_after"), removed, added)]
+        rows.append((name, *changes.agg(*counts).first()))
+        if rows[-1][3] or rows[-1][4]:
+            tables.replace_table(only_in_one(changes, "n_before", "n_after"), f"{database}.{name}_removed")
+            tables.replace_table(only_in_one(changes, "n_after", "n_before"), f"{database}.{name}_added")
+    spark = next(iter(before.values())).sparkSession
+    return spark.createDataFrame(rows, "table string, n_before long, n_after long, n_removed long, n_added long")
+
+
+def store_monthly_users(ratings: DataFrame, database: str, users: str = "monthly_users") -> DataFrame:
+    """Store one small summary of the active users for each month, for :func:`reelstats.operators.activity.users_between`."""
+    return tables.replace_table(monthly_users(ratings), f"{database}.{users}")
+
+
+def store_weighted_means(ratings: DataFrame, database: str, films: str = "weighted_means", users: str = "user_weights") -> DataFrame:
+    """Store film means weighted by how far users agree with others, and the users' weights; return the means."""
+    means, weights = weighted_film_means(ratings)
+    tables.replace_table(weights, f"{database}.{users}")
+    return tables.replace_table(means, f"{database}.{films}")
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description="Rebuild movies_ratings (and optionally the dashboard tiles).")
     p.add_argument("--warehouse", required=True, help="location of the published tables' database")

@@ -20,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.functions.dates import with_month
 from reelstats.plans.ingest import TableSpec
 from reelstats.sources import tables
-from reelstats.sources.csv import text_schema, type_fields
+from reelstats.sources.csv import text_schema, type_fields, unpack_member
+
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_csv_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +45,17 @@ def read_csv_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files
     return with_month(rows, spec.epoch_col) if spec.epoch_col else rows
 
 
+def read_archive_stream(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Typed rows of the member ``spec.file`` of each zip archive arriving in ``folder``.
+
+    The file source only lists the archives; each is opened by its path and unpacked in one task. One that is corrupt or
+    lacks the member fails the whole micro-batch, which then leaves no rows.
+    """
+    paths = spark.readStream.format("binaryFile").schema(_FILES).option("pathGlobFilter", "*.zip").load(folder).select("path")
+    rows = type_fields(paths.mapInArrow(unpack_member(spec.file, spec.schema.names), text_schema(spec.schema)), spec.schema)
+    return with_month(rows, spec.epoch_col) if spec.epoch_col else rows
+
+
 def start_csv_ingest(
     spark: SparkSession,
     folder: str,
@@ -77,9 +90,21 @@ def start_csv_ingest(
 
 def ingest_available(spark: SparkSession, folder: str, spec: TableSpec, table: str) -> DataFrame:
     """Add the rows of every file that has arrived so far to the published ``table``, which may be new; return it."""
+    return append_available(read_csv_stream(spark, folder, spec), table, spec.partition_by)
+
+
+def ingest_archives(spark: SparkSession, folder: str, spec: TableSpec, table: str) -> DataFrame:
+    """The same for zip archives that have the file of ``spec`` as a member."""
+    return append_available(read_archive_stream(spark, folder, spec), table, spec.partition_by)
+
+
+def append_available(rows: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Add what a stream has for now to the published ``table``, each row once over any number of runs; return the table."""
+    spark = rows.sparkSession
     path = tables.streamed_folder(spark, table)
-    q = start_csv_ingest(spark, folder, spec, path, available_now=True)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return tables.include_streamed(spark, table, read_csv_stream(spark, folder, spec).schema, spec.partition_by)
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{path}/_checkpoint")
+    query = (writer.partitionBy(*partition_by) if partition_by else writer).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return tables.include_streamed(spark, table, rows.schema, partition_by)

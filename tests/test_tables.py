@@ -196,3 +196,16 @@ def test_jobs_of_separate_processes_share_tables(spark, scratch):
     db = tables.open_database(spark, f"j_{uuid.uuid4().hex[:8]}", f"{folder}/warehouse")
     assert [tuple(r) for r in spark.table(f"{db}.movies_ratings").collect()] == [(1, "A (2000)", 3.5)]
     assert {t.name for t in spark.catalog.listTables(db)} == {"ratings", "tags", "movies", "links", "genome_scores", "genome_tags", "movies_ratings"}
+
+
+def test_compaction_near_the_size_limit_settles(spark, db):
+    t = f"{db}.ratings"
+    rows = with_month(spark.range(40_000).selectExpr("(id * 7919) % 500 AS userId", "id % 90 AS movieId", "3.0D AS rating", f"{JAN} + id % 2 * 2700000 AS timestamp"))
+    tables.replace_table(rows.repartition(5), t, ("date_part",))
+    for limit in (30_000, 60_000, 100_000, 1 << 27):
+        tables.compact_table(spark, t, ("userId", "movieId"), file_bytes=limit)
+        once = sorted(map(tuple, tables.partition_files(spark, t).collect()))
+        names = sorted(spark.table(t).inputFiles())
+        assert sorted(tables.compact_table(spark, t, ("userId", "movieId"), file_bytes=limit).inputFiles()) == names
+        assert [n for _, n, _ in once] == [20_000, 20_000]
+    assert [n for _, _, n in once] == [1, 1]
