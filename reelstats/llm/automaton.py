@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+#: Words of an item that stand together count towards its coverage from this many on.
+PART = 5
+
 
 class ItemAutomaton:
     """Holds the test items of one block. A window is `length` consecutive words of an item, or all of a shorter one.
@@ -13,8 +16,8 @@ class ItemAutomaton:
     the one for the next shorter suffix that occurs in more places.
     """
 
-    def __init__(self, items: Iterable[tuple[object, Sequence[bytes]]], length: int) -> None:
-        self.length = length
+    def __init__(self, items: Iterable[tuple[object, Sequence[bytes]]], length: int, coverage: float | None = None) -> None:
+        self.length, self.coverage = length, coverage
         self.steps: list[dict[int, int]] = [{}]
         self.links, self.depths = [-1], [0]
         self.words: dict[bytes, int] = {}
@@ -33,6 +36,15 @@ class ItemAutomaton:
             if len(codes) < length:
                 self.whole.setdefault(state, {}).setdefault(len(codes), set()).add(item)
         self.shortest = min((min(len(codes), length) for _, codes in coded), default=length)
+        #: For coverage, by state: number of the item and place past the end of each stretch of PART words.
+        self.parts: dict[int, list[tuple[int, int]]] = {}
+        self.items = [(item, len(codes)) for item, codes in coded]
+        if coverage is not None:
+            self.shortest = min(self.shortest, PART)
+            for number, (_, codes) in enumerate(coded):
+                for place, state, matched in self.matches(codes):
+                    if matched >= PART:
+                        self.parts.setdefault(self._window(state, PART), []).append((number, place + 1))
 
     def _extend(self, last: int, code: int) -> int:
         """Add a word after the sequence that ends in state `last`."""
@@ -63,9 +75,10 @@ class ItemAutomaton:
         self.depths.append(depth)
         return len(self.steps) - 1
 
-    def _window(self, state: int) -> int:
+    def _window(self, state: int, length: int | None = None) -> int:
         """The state for the last `length` words of a state that stands for as many or more."""
-        while self.depths[self.links[state]] >= self.length:
+        length = length or self.length
+        while self.depths[self.links[state]] >= length:
             state = self.links[state]
         return state
 
@@ -84,21 +97,32 @@ class ItemAutomaton:
             yield place, state, matched
 
     def hits(self, words: Sequence[bytes]) -> tuple[list[tuple[int, int]], set]:
-        """Word ranges that windows cover, in order of their ends, and the items that these windows are from."""
+        """Word ranges that windows cover, or parts of items covered beyond the limit, and the items that these are from."""
         codes = list(map(self.words.get, words))
         ranges, items = [], set()
+        covered: dict[int, tuple[set, list]] = {}
         for begin, end in _known_runs(codes, self.shortest):
             for place, state, matched in self.matches(codes[begin:end]):
                 after = begin + place + 1
                 if matched >= self.length:
                     ranges.append((after - matched, after))
                     items |= self.full[self._window(state)]
+                if self.coverage is not None and matched >= PART:
+                    for number, end in self.parts[self._window(state, PART)]:
+                        places, found = covered.setdefault(number, (set(), []))
+                        places.update(range(end - PART, end))
+                        found.append((after - PART, after))
                 while self.whole and state > 0:
                     for size, found in self.whole.get(state, {}).items():
                         if size <= matched:
                             ranges.append((after - size, after))
                             items |= found
                     state = self.links[state]
+        for number, (places, found) in covered.items():
+            item, size = self.items[number]
+            if len(places) >= self.coverage * size:
+                ranges += found
+                items.add(item)
         return ranges, items
 
 

@@ -75,10 +75,11 @@ def _find(automaton):
 
 def remove_test_items(
     documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-    item_text_col: str = "text", length: int = 10, block_words: int = 100_000,
+    item_text_col: str = "text", length: int = 10, coverage: float | None = None, block_words: int = 100_000,
 ) -> DataFrame:
     """Remove from the documents what they share with test items: `length` or more consecutive words of an item, or all
-    words of an item that has fewer.
+    words of an item that has fewer. With a `coverage`, also what documents have of an item in stretches of five words or
+    more, where these hold that share of the item's words: an item in which a few words were changed.
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case. Returns for each document its
     id (as `id_col`), n_words, n_hit (words in shared runs), items (the ids of the items that the runs are from, sorted),
@@ -97,6 +98,6 @@ def remove_test_items(
     schema = with_id(found, f"text string, n_words long, n_hit long, items array<{kind}>, spans array<struct<start:long,end:long>>, kept string")
     context = documents.sparkSession.sparkContext
     for number, block in enumerate(_blocks(items, item_col, item_text_col, block_words) if items.take(1) else [[]]):
-        automaton = context.broadcast(ItemAutomaton(block, length))
+        automaton = context.broadcast(ItemAutomaton(block, length, coverage))
         found = (stored(found, "items-found") if number else found).mapInArrow(_find(automaton), schema)
     return found.select(F.col("id").alias(id_col), "n_words", "n_hit", "items", "spans", "kept")

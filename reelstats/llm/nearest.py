@@ -74,7 +74,9 @@ def _search(codes: Codes, neighbours: int):
         known, probes = codes.of(vectors), codes.of(targets, True)
         reach = codes.radius // known.shape[1]
         indexes = [np.unique(column, return_inverse=True) for column in known.T]
-        own = {q: i for i, q in enumerate(ids.to_pylist())}
+        own: dict[object, list[int]] = {}  # ids may repeat
+        for i, q in enumerate(ids.to_pylist()):
+            own.setdefault(q, []).append(i)
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for at in range(0, len(targets), _TOGETHER):
             probe = probes[at : at + _TOGETHER]
@@ -84,7 +86,7 @@ def _search(codes: Codes, neighbours: int):
             for i, candidate in enumerate(candidates):
                 near = np.flatnonzero(candidate)
                 near = near[np.bitwise_count(known[near] ^ probe[i]).sum(axis=1) <= codes.radius]
-                near = near[near != own.get(queries[at + i].as_py(), -1)]
+                near = near[~np.isin(near, own.get(queries[at + i].as_py(), []))]
                 near, score = _best(vectors, near, targets[at + i], neighbours)
                 found.append((np.full(len(near), at + i), near, score))
         query, row, score = (np.concatenate(x) for x in zip(*found, strict=True))

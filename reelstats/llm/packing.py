@@ -21,8 +21,8 @@ from reelstats.llm.numbering import numbered
 from reelstats.llm.storage import stored
 from reelstats.llm.tokens import encoder
 
-#: Fillings that the search tries for one largest piece before it takes the best so far.
-TRIES = 20_000
+#: Fillings that the search tries for one largest piece before the least waste is worked out from all reachable sums.
+TRIES = 5_000
 
 
 def completion(room: int, counts: np.ndarray) -> list[int]:
@@ -49,7 +49,30 @@ def completion(room: int, counts: np.ndarray) -> list[int]:
         length = int(lengths[last])
         if chosen.count(length) < counts[length]:
             stack.append((left - length, last, [*chosen, length]))
-    return best
+    return fullest(room, counts) if stack and waste else best
+
+
+def fullest(room: int, counts: np.ndarray) -> list[int]:
+    """The same, found by adding pieces one size after the other to the set of sums that they can reach.
+
+    Sums are the bits of an integer. k pieces of one length are added as 1, 2, 4, ... of them and the rest, which reach the
+    same sums as any number up to k.
+    """
+    within, sums, steps = (1 << (room + 1)) - 1, 1, []
+    for length in map(int, np.flatnonzero(counts[: room + 1])[::-1]):
+        if length:
+            left, some = min(int(counts[length]), room // length), 1
+            while left:
+                some = min(some, left)
+                steps.append((sums, length, some))
+                sums |= sums << (length * some) & within
+                left, some = left - some, some * 2
+    filled, chosen = sums.bit_length() - 1, []
+    for before, length, some in reversed(steps):
+        if not before >> filled & 1:
+            filled -= length * some
+            chosen += [length] * some
+    return sorted(chosen, reverse=True)
 
 
 def packing_plan(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:

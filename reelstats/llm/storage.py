@@ -2,31 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from reelstats.sources.scratch import new_folder, shared_folder, stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in spark.checkpoint.dir. Where it is unset, a new local one is set for this session's checkpoints."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="checkpoints-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write the rows to a new table in the shared folder and read them from there, so that no later job makes them again
-    and a lost executor costs only its running tasks."""
-    folder = new_folder(frame.sparkSession, name)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+__all__ = ["new_folder", "shared_folder", "stored"]

@@ -63,3 +63,14 @@ def test_no_items_or_documents(spark):
 def test_long_text(spark):
     long = " ".join(str(i) for i in range(300_000))
     check(spark, [(1, long)], [(1, " ".join(str(i) for i in range(200_000, 200_030))), (2, "5 6 7")], 10)
+
+
+@pytest.mark.parametrize(("coverage", "removed"), [(None, 0), (0.95, 0), (0.9, 18)])
+def test_changed_items_are_found_by_their_coverage(spark, coverage, removed):
+    item = [f"w{i}" for i in range(19)]
+    changed = " ".join([*item[:9], "new", *item[9 + 1 :]])
+    rows = [(1, f"before {changed} after"), (2, " ".join(item[:8]) + " rest"), (3, " ".join(item[:4] + ["x"] + item[4:8]))]
+    got = remove_test_items(frame(spark, rows), frame(spark, [(7, " ".join(item))], "item_id"), length=10, coverage=coverage)
+    found = {r.doc_id: (r.n_hit, r.items, r.kept) for r in got.collect()}
+    assert found[1] == ((18, [7], "before  new  after") if removed else (0, [], rows[0][1]))
+    assert found[2][0] == found[3][0] == 0

@@ -86,3 +86,9 @@ def test_no_rows(spark):
     some = vectors(spark, [(1, [1.0, 2.0])])
     assert nearest_neighbours(some, frame).count() == 0
     assert nearest_neighbours(some, some).count() == 0
+
+
+def test_repeated_ids_are_no_neighbours_of_their_own(spark):
+    rows = spark.createDataFrame([(i % 5, [float(i % 7 - 3), 1.0, float(i)]) for i in range(15)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, rows.where("vec_id = 1").limit(1), neighbours=20).collect()
+    assert len(found) == 12 and all(r.vec_id != r.query_id for r in found)

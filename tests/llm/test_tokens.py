@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reelstats.llm import blocks, token_files
+from reelstats.llm import blocks, packing, token_files
 from reelstats.llm.numbering import numbered
 from reelstats.llm.packing import completion, pack_documents, packing_plan
 from reelstats.llm.token_files import read_token_files, write_token_files
@@ -128,3 +128,18 @@ def test_numbers_of_large_groups(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 ELSE id % 7 END AS g")
     got = numbered(rows, "g", ["id"], "n", 1000).groupBy("g").agg({"n": "max", "*": "count"}).collect()
     assert all(r["max(n)"] == r["count(1)"] - 1 for r in got)
+
+
+def test_fillings_waste_least_also_when_the_search_ends_early():
+    """Lengths in steps of three, which rarely fill a sequence exactly, against all sums of pieces."""
+    rng = np.random.default_rng(0)
+    for _ in range(40):
+        counts, room = np.zeros(701, np.int64), int(rng.integers(700, 2049))
+        for length in rng.choice(np.arange(301, 701, 3), 60):
+            counts[length] += 1
+        sums = {0}
+        for length in np.flatnonzero(counts):
+            sums |= {s + length * k for s in sums for k in range(1, counts[length] + 1) if s + length * k <= room}
+        for found in (packing.completion(room, counts), packing.fullest(room, counts)):
+            assert sum(found) == max(sums) and all(found.count(n) <= counts[n] for n in found)
+    assert packing.fullest(10, np.zeros(11, np.int64)) == []
