@@ -50,8 +50,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without what they share with benchmark items: ten words or more, or a whole shorter item."""
-    found = remove_test_items(_nested(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row", length=10)
+    """Documents without what they share with benchmark items: ten words or more, a whole shorter item, or four fifths of one in
+    stretches of five words or more."""
+    found = remove_test_items(_nested(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row", length=10, coverage=0.8)
     return _with_text(docs, found, F.col("kept"))
 
 
