@@ -37,6 +37,12 @@ def move(spark: SparkSession, old: str, new: str) -> None:
         raise FileExistsError(new)
 
 
+def remove_new(spark: SparkSession, path: str) -> None:
+    """Remove what the calling job itself has just written under a new name of its own, if it is still there."""
+    found, store = _at(spark, path)
+    store.delete(found, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file, which is there as a whole or not at all. Fails if the name is taken."""
     aside = f"{path.rsplit('/', 1)[0]}/_{uuid.uuid4().hex}"

@@ -162,11 +162,14 @@ def land_parquet(df: DataFrame, raw_root: str, file_name: str) -> str:
     """
     spark, path = df.sparkSession, f"{raw_root.rstrip('/')}/{raw_name_for_file(file_name)}"
     aside = f"{raw_root.rstrip('/')}/_{uuid.uuid4().hex}"
-    df.write.parquet(aside)
-    if files.exists(spark, path):
-        spark.read.schema(df.schema).parquet(aside).write.mode("overwrite").parquet(path)
-    else:
-        files.move(spark, aside, path)
+    try:
+        df.write.parquet(aside)
+        if files.exists(spark, path):
+            spark.read.schema(df.schema).parquet(aside).write.mode("overwrite").parquet(path)
+        else:
+            files.move(spark, aside, path)
+    finally:
+        files.remove_new(spark, aside)
     return path
 
 

@@ -166,6 +166,8 @@ def test_malformed_file_keeps_the_earlier_raw_copy(spark, scratch):
     with pytest.raises(Exception, match="made up"):
         tables.land_parquet(spark.range(3).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), root, "numbers.csv")
     assert spark.read.parquet(path).count() == 3
+    tables.land_parquet(spark.range(4), root, "numbers.csv")
+    assert spark.read.parquet(path).count() == 4 and os.listdir(root) == ["numbers.parquet"]
 
 
 def test_jobs_of_separate_processes_share_tables(spark, scratch):
