@@ -41,8 +41,13 @@ NAMES = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored sponsors promo promotion banner cookie cookies consent gdpr notice notices
     popup modal overlay newsletter subscribe subscription signup login paywall comment comments respond disqus replies discussion sidebar
     rail widget widgets nav navbar navigation menu menus breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer share sharing social
-    related recommended recommendations teaser teasers tags skip search""".split()
+    related recommended recommendations teaser teasers tags skip search alert alerts announcement disclaimer responses reactions trending""".split()
 )
+#: Beginnings and ends of such names written as one word.
+BEGINS = ("comment", "advert", "cookie", "sidebar", "newsletter", "breadcrumb", "sponsor", "navbar")
+ENDS = ("comments", "sidebar", "navbar", "menu", "footer", "banner", "nav")
+#: Headings of parts where readers write.
+READERS = re.compile(r"(\d+ )?((reader|user)s?'? )?(comments?|responses|discussion|replies|leave a (comment|reply))( ?\(?\d+\)?)?:?", re.IGNORECASE)
 #: Words that make such a name tell of the page around the part instead.
 STATES = frozenset("no not has have with without enabled disabled open closed show hide on off".split())
 #: The share of the dense text that the content region holds at least.
@@ -71,7 +76,9 @@ def _named_aside(names: str, in_article: bool) -> bool:
         words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
         if not words or STATES & set(words):
             continue
-        if words[0] in NAMES or words[-1] in NAMES or (words[-1] == "header" and not in_article):
+        if words[0] in NAMES or words[-1] in NAMES or words[0].startswith(BEGINS) or words[-1].endswith(ENDS):
+            return True
+        if words[-1].endswith("header") and not in_article:
             return True
     return False
 
@@ -198,9 +205,27 @@ def _menus(page: PageLines) -> set[int]:
     return {element for element, (lines, linked, length) in found.items() if lines >= 3 and linked >= 0.9 * length}
 
 
+def _mark_readers(page: PageLines) -> None:
+    """Set parts aside that begin with a heading for what readers write."""
+    begun, readers = set(), set()
+    for line in page.lines:
+        heading = page.elements[line.element]
+        part = heading.parent
+        if heading.tag in ("h2", "h3", "h4", "h5", "h6") and part not in begun and READERS.fullmatch(line.text):
+            readers |= {part} if page.elements[part].tag in ("section", "div") else set()
+        while part > 0 and part not in begun:
+            begun.add(part)
+            part = page.elements[part].parent
+    for number, element in enumerate(page.elements):  # elements come after those around them
+        if number in readers or element.parent in readers:
+            readers.add(number)
+            element.aside = True
+
+
 def main_text(html: str | None) -> str:
     """The lines of the content region in page order, joined by one space. Empty if there is none."""
     page = parse_lines(html or "")
+    _mark_readers(page)
     menus = _menus(page)
     lines = [x for x in page.lines if not page.elements[x.element].aside and page.elements[x.element].parent not in menus]
     articles = any(page.elements[x.element].article for x in lines)

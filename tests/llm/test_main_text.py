@@ -22,7 +22,11 @@ PAGES = {
     ),
     "title before the region": (f"<div><h1>Title</h1><div><p>{STORY}<p>{STORY}</div></div>", f"Title {STORY} {STORY}"),
     "page in a form": (f"<form class='no-sidebar'><main><p>{STORY}</p></main>Send</form>", STORY),
+    "article in a form": (f"<form><article><p>{STORY}</p></article>Send</form>", STORY),
     "sections of an article": (f"<article><section>{STORY * 9}</section><section>End</section></article>", f"{STORY * 9} End"),
+    "readers under a heading": (f"<article><h1>T</h1><p>{STORY}</p><div><h3>12 Comments</h3><ul><li>{STORY}</ul></div></article>", f"T {STORY}"),
+    "names in one word": (f"<main><ol class=commentlist><li>{STORY}</ol><p class=commerce>{STORY}</p><div class=topnav>Up</div></main>", STORY),
+    "an article on comments": (f"<div><h1>T</h1><p>{STORY}</p><h2>Comments</h2><p>{STORY}</p></div>", f"T {STORY} Comments {STORY}"),
     "spaces": ("<p> a\n\t b&nbsp;c<i>d</i>  </p>", "a b cd"),
     "plain": ("no tags &lt; here", "no tags < here"),
     "menus only": ("<nav>a</nav><footer>b</footer>", ""),
