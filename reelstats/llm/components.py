@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.joins import join_counted
 from reelstats.llm.storage import shared_folder
 
 
@@ -12,15 +13,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """links: columns a and b, in any order, repeats allowed. Returns node and component, the smallest node reachable.
 
     Alternates two steps until nothing changes: every node passes its smallest neighbour on to its larger neighbours,
-    then to its smaller ones. Each pass shortens paths to the smallest node by about half, and no task holds a component.
-    Nodes without links to others are not returned.
+    then to its smaller ones. Each pass shortens paths to the smallest node by about half, and no task holds a component
+    or all links of a node that has many. Nodes without links to others are not returned.
     """
     shared_folder(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while (now := _signature(edges)) != before:
+    before, now = None, _signature(edges)
+    while now != before:
         before = now
-        edges = _to_smaller(_to_larger(edges)).checkpoint()
+        edges = _to_smaller(_to_larger(edges, now[0]), now[0]).checkpoint()
+        now = _signature(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
@@ -30,13 +32,13 @@ def _signature(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def _to_larger(edges: DataFrame) -> DataFrame:
+def _to_larger(edges: DataFrame, total: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"), F.count("*").alias("size"))
+    return join_counted(both.where("b > a"), least, "a", 2 * total).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
-def _to_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    lower = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+def _to_smaller(edges: DataFrame, total: int) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("size"))
+    lower = join_counted(edges, least, "a", total).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return lower.unionByName(least.select("a", F.col("least").alias("b"))).distinct()

@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
+from reelstats.llm import simhash as module
 from reelstats.llm.components import connected_components
 from reelstats.llm.simhash import near_duplicates, simhash
 from tests.llm.cases import by_id, frame, odd_rows
@@ -52,6 +54,49 @@ def test_groups_as_by_comparing_all(spark):
     assert 40 < check(spark, list(enumerate(texts, 100))) < len(texts)
 
 
+@pytest.mark.parametrize("long", [2, 7, 30])
+def test_long_lists_are_split_without_losing_links(spark, monkeypatch, long):
+    """Fingerprints that differ in few bits of two bytes only: most share all their lists."""
+    monkeypatch.setattr(module, "LONG", long)
+    rng = random.Random(long)
+    base = rng.getrandbits(64)
+    prints = {base ^ rng.getrandbits(12) << rng.choice([0, 20, 50]) for _ in range(150)}
+    signed = [(p - (1 << 64) if p >> 63 else p,) for p in sorted(prints)]
+    lists = {}
+    for row in module._comparable(spark.createDataFrame(signed, "fingerprint long")).collect():
+        lists.setdefault(row.list, set()).add(row.fingerprint)
+    met = {(a, b) for members in lists.values() for a in members for b in members}
+    assert max(map(len, lists.values())) < 8 * long
+    for (a,) in signed:
+        for (b,) in signed:
+            assert (a, b) in met or ((a ^ b) & (1 << 64) - 1).bit_count() > 3
+
+
+def test_lists_are_kept_whole_across_batches(monkeypatch):
+    monkeypatch.setattr(module, "_HELD", 5)
+    lists = [1, 1, 2, 2, 2, 2, 2, 2, 3, 4, 4]
+    batches = [pa.record_batch({"list": lists[i : i + 3], "fingerprint": list(range(11))[i : i + 3]}) for i in range(0, 11, 3)]
+    parts = [a.tolist() for a, _ in module._whole_lists(iter(batches))]
+    assert sum(parts, []) == lists
+    assert all(not set(x) & set(y) for x, y in zip(parts, parts[1:], strict=False))
+
+
+def test_a_row_without_id_links_others(spark):
+    """The middle text has two bits in common with either side that they lack between them."""
+    texts = {}
+    rng = random.Random(2)
+    words = [str(rng.randrange(10_000)) for _ in range(400)]
+    for _ in range(60):
+        texts[" ".join(words)] = fingerprint(" ".join(words))
+        words[rng.randrange(400)] = "new"
+    chain = next(
+        (a, b, c) for a, x in texts.items() for b, y in texts.items() for c, z in texts.items()
+        if (x ^ y).bit_count() <= 3 and (y ^ z).bit_count() <= 3 < (x ^ z).bit_count()
+    )
+    rows = [(5, chain[0]), (None, chain[1]), (9, chain[2])]
+    assert by_id(near_duplicates(frame(spark, rows)), "doc_id", "component_id") == sorted([(5, 5), (None, 5), (9, 5)], key=repr)
+
+
 def test_odd_texts(spark):
     """Texts without words have fingerprint 0 and form one group."""
     check(spark, [(3, None), (4, ""), (5, " \t\n"), (6, "É€𝄞 x"), (7, "One two"), (8, "one\x0btwo"), (9, "x\x00y"), (10, "a b c")])
