@@ -177,7 +177,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     lists = _comparable(distinct.select("fingerprint")).repartition("list").sortWithinPartitions("list")
     groups = connected_components(lists.mapInArrow(_near(bits), "a long, b long"))
     grouped = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("size"))
+    grouped = stored(grouped.drop("node"), "grouped-fingerprints")
+    least = stored(grouped.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("size")), "least-ids")
     members = grouped.select("component", "fingerprint", F.col("size").alias("copies"))
     named = join_counted(members, least, "component", distinct.count()).select("fingerprint", "component_id", F.col("copies").alias("size"))
     return join_counted(rows, stored(named, "groups"), "fingerprint", rows.count()).select(
