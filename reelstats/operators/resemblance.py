@@ -9,16 +9,22 @@ from reelstats.sources.scratch import stored
 
 #: Hashes of a band, and bands: sets that share half of their members agree in one band at least with a chance of 98 %.
 BAND, BANDS = 3, 30
+#: Ratings of one film that come together in a task.
+TOGETHER = 2_000_000
 
 
 def films_with_shared_raters(pairs: DataFrame, least: float = 0.5) -> DataFrame:
     """Pairs of films whose raters overlap by ``least`` or more: users who rated both, of those who rated either.
 
     ``pairs`` has rows of movieId and userId; repeated ones count once. Films whose smallest hashes of raters agree in a
-    band are candidates, and only those are counted exactly. Each task reduces its rows to the smallest hashes of each film
-    before the shuffle, so a film that everybody rated costs no more than others.
+    band are candidates, and only those are counted exactly. A film's raters are stored together, in several parts if they are
+    very many, so that tasks pass on the smallest hashes of each part once, however many films and tasks there are.
     """
-    raters = stored(pairs.where("movieId is not null and userId is not null").select("movieId", "userId").distinct(), "raters")
+    known = pairs.where("movieId is not null and userId is not null").select("movieId", "userId")
+    large = known.groupBy("movieId").agg(F.ceil(F.count("*") / TOGETHER).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("userId"), F.coalesce("parts", F.lit(1))).alias("part")
+    dealt = known.join(F.broadcast(large), "movieId", "left").select("movieId", part, "userId").repartition("movieId", "part")
+    raters = stored(dealt.distinct().select("movieId", "userId"), "raters")
     smallest = [F.min(F.xxhash64("userId", F.lit(i))).alias(f"h{i}") for i in range(BAND * BANDS)]
     hashes = raters.groupBy("movieId").agg(F.count("*").alias("n"), *smallest)
     bands = [F.xxhash64(F.lit(b), *(f"h{b * BAND + i}" for i in range(BAND))) for b in range(BANDS)]

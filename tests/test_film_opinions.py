@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from reelstats.operators import activity, communities, history, reliability, resemblance, tastes
+from reelstats.sources.scratch import stored
 
 RATINGS = "userId long, movieId long, rating double, timestamp long"
 MONTH = 2_629_800
@@ -161,3 +162,19 @@ def test_recommended_films_beat_the_best_known_ones(spark, data_dir):
     judge = tastes.learn_tastes(rated.select("userId", "movieId", "rating"), rank=6, seed=7)
     ours, theirs = (judge.estimate(rows.select("userId", "movieId")).agg({"prediction": "avg"}).first()[0] for rows in (found, popular))
     assert ours >= theirs + 0.2
+
+
+def test_raters_of_a_film_are_stored_together(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(resemblance, "stored", lambda rows, name: kept.setdefault(name, stored(rows, name)))
+    rows = [(film, user) for film in range(30) for user in range(film % 3, 200)]
+    found = resemblance.films_with_shared_raters(spark.createDataFrame(rows, "movieId long, userId long").repartition(8))
+    assert found.count() == 30 * 29 // 2
+    assert kept["raters"].select("movieId", "_metadata.file_path").distinct().count() == 30
+
+
+def test_raters_of_a_very_popular_film_are_split(spark, monkeypatch):
+    rows = spark.createDataFrame([(film, user) for film in range(6) for user in range(film, 90)], "movieId long, userId long")
+    want = sorted(map(tuple, resemblance.films_with_shared_raters(rows).collect()))
+    monkeypatch.setattr(resemblance, "TOGETHER", 10)
+    assert len(want) == 15 and sorted(map(tuple, resemblance.films_with_shared_raters(rows).collect())) == want
