@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+from reelstats.operators import catalogue
 from reelstats.plans import reports
 
 
@@ -23,6 +24,17 @@ def test_similar_movies_as_by_comparing_all(spark, data_dir):
         assert np.allclose(own.similarity, cosine[i][best])
 
 
+def test_blocks_of_films_meet_once(spark, monkeypatch):
+    rows = [(film, tag, float((film * 7 + tag * 5) % 11) / 10) for film in range(60) for tag in range(12) if (film + tag) % 4]
+    scores = spark.createDataFrame(rows, "movieId long, tagId long, relevance double")
+    want = sorted(map(tuple, catalogue.similar_movies(scores).collect()))
+    monkeypatch.setattr(catalogue, "BLOCK", 13)
+    assert len(want) == 600 and sorted(map(tuple, catalogue.similar_movies(scores).collect())) == want
+    # Each film is sent to as many meetings as there are blocks.
+    first, second = catalogue._meetings(scores.select("movieId").distinct(), 5)
+    assert first.count() + second.count() == 60 * 5
+
+
 def test_predictions_beat_film_means(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     found = reports.predict_ratings(spark, folder).toPandas()
