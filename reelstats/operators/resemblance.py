@@ -63,7 +63,8 @@ def film_title_variants(movies: DataFrame, shortest: int = 15) -> DataFrame:
     """
     films = movies.where(F.length("title") >= shortest).select("movieId", "title").dropDuplicates(["movieId"])
     length = F.length("title")
-    titles = films.select("title").distinct()
+    # A title makes hundreds of rows, so that even few titles are work for all tasks.
+    titles = films.select("title").repartition(4 * movies.sparkSession.sparkContext.defaultParallelism, "title").distinct()
     cut = F.floor((length - 7) / 2).cast("int")
     own = F.array_union(_parts(length, cut, "start"), _parts(length, cut, "end"))
     # The other title may be cut anywhere that two edits can move this one's cut to.
@@ -71,12 +72,13 @@ def film_title_variants(movies: DataFrame, shortest: int = 15) -> DataFrame:
     left = titles.select(F.col("title").alias("one"), F.explode(own).alias("part"))
     right = titles.select(F.col("title").alias("other"), F.explode(F.array_distinct(nearby)).alias("part"))
     close = F.levenshtein("one", "other", 2)
-    met = left.join(right, "part").where("one <> other and abs(length(one) - length(other)) <= 2").where(close >= 0)
-    distances = met.select("one", "other", close.alias("distance")).distinct()
+    # Each title has hundreds of parts, so that neither side is ever small enough to send to all tasks.
+    met = left.join(right.hint("merge"), "part").where("one <> other and abs(length(one) - length(other)) <= 2").where(close >= 0)
     # Which of two titles was cut for itself and which nearby doesn't matter: both orders are kept, then one of them.
-    both = distances.union(distances.select("other", "one", "distance")).distinct()
+    orders = F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))
+    both = met.select(F.explode(orders).alias("pair"), close.alias("distance")).select("pair.*", "distance").distinct()
     same = titles.select(F.col("title").alias("one"), F.col("title").alias("other"), F.lit(0).alias("distance"))
     first = films.select("movieId", F.col("title").alias("one"))
     second = films.select(F.col("movieId").alias("otherMovieId"), F.col("title").alias("other"))
-    found = both.union(same).join(first, "one").join(second, "other").where("movieId < otherMovieId")
+    found = both.union(same).join(first.hint("merge"), "one").join(second.hint("merge"), "other").where("movieId < otherMovieId")
     return found.select("movieId", F.col("one").alias("title"), "otherMovieId", F.col("other").alias("otherTitle"), "distance")

@@ -178,3 +178,10 @@ def test_raters_of_a_very_popular_film_are_split(spark, monkeypatch):
     want = sorted(map(tuple, resemblance.films_with_shared_raters(rows).collect()))
     monkeypatch.setattr(resemblance, "TOGETHER", 10)
     assert len(want) == 15 and sorted(map(tuple, resemblance.films_with_shared_raters(rows).collect())) == want
+
+
+def test_titles_meet_without_sending_them_all_to_every_task(spark):
+    titles = [(1, "The Long Way Home (1990)"), (2, "The Long Way Hame (1991)"), (3, "Another Film (1990)")]
+    found = resemblance.film_title_variants(spark.createDataFrame(titles, "movieId long, title string"))
+    assert [(r.movieId, r.otherMovieId, r.distance) for r in found.collect()] == [(1, 2, 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
