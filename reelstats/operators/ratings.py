@@ -17,6 +17,8 @@ Design for very large ``ratings`` tables (one film may hold a tenth of all rows)
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,17 +90,20 @@ def movie_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def approx_movie_rating_stats(movies: DataFrame, ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """As :func:`movie_rating_stats`, with distinct raters estimated by HyperLogLog++.
+    """As :func:`movie_rating_stats`, with distinct raters estimated by HyperLogLog sketches.
 
     One aggregation pass: the sketch merges map-side, so neither the
-    (movieId, userId) pairs nor a hot film's raters are ever shuffled.
+    (movieId, userId) pairs nor a hot film's raters are ever shuffled. A
+    sketch starts as a short list and grows with the film's raters, so that
+    many films with few raters take little memory.
     ``rsd`` 0.02 keeps nearly every estimate within a few percent.
     """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))  # registers as a power of two
     rated = ratings.where(F.col("movieId").isNotNull())
     totals = rated.groupBy("movieId").agg(
         F.count("rating").alias("n_ratings"),
         F.sum("rating").alias("sum_rating"),
-        F.approx_count_distinct(F.when(F.col("rating").isNotNull(), F.col("userId")), rsd).alias("n_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("rating").isNotNull(), F.col("userId")), size)).alias("n_users"),
     )
     return distinct_films(movies).join(totals, "movieId", "inner").select(
         "movieId",

@@ -53,3 +53,9 @@ def test_approx_monthly_activity_close_to_exact(spark, folder):
     for c in ("n_movies", "n_users"):
         worst = j.select(F.max(F.abs(F.col(f"a.{c}") - F.col(f"e.{c}")) / F.greatest(F.col(f"e.{c}"), F.lit(1)))).first()[0]
         assert worst <= 0.1, c
+
+
+def test_films_with_few_raters_take_little_memory(spark, folder):
+    plan = reports.approx_movie_rating_stats(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    # The other kind of sketch has all its registers from the first rater on.
+    assert "hll_sketch" in plan and "approx_count_distinct" not in plan
