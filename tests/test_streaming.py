@@ -75,6 +75,14 @@ def _arrive(spark, folder, batch):
     return spark.readStream.schema(SCHEMA).parquet(folder)
 
 
+def test_running_state_lies_on_disk(spark, work):
+    path, db = work
+    aggregates.run_rating_distribution(_arrive(spark, f"{path}/arriving", ARRIVAL_1), f"{db}.dist", f"{path}/ck")
+    kept = {name.rsplit(".", 1)[-1] for _, _, names in os.walk(f"{path}/ck/state") for name in names if not name.endswith(".crc")}
+    assert "zip" in kept and "delta" not in kept
+    assert all(spark.conf.get(name, None) != value for name, value in aggregates.STATE_STORE.items())
+
+
 def test_stream_aggregates_match_batch_results(spark, work):
     path, db = work
     movies = spark.createDataFrame(MOVIES, "movieId bigint, title string, genres string")
