@@ -81,6 +81,18 @@ def test_rating_history_is_the_same_in_any_order(spark, db):
         assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_many_deliveries_are_merged_without_writing_all_rows_each_time(spark, db, scratch, monkeypatch):
+    """12 deliveries of 5 rows, all of different pairs, and one that corrects the first."""
+    monkeypatch.setattr(tables, "PARTS", 3)
+    rows = [(d, n, d, n, 3.0, 10) for d in range(12) for n in range(5)] + [(12, 0, 0, 0, 4.5, 10)]
+    want = {(u, f): r for _, _, u, f, r, _ in rows}
+    for name, merge in (("rating_history", incremental.merge_rating_history),):
+        for drop in range(13):
+            found = merge(spark, spark.createDataFrame([r for r in rows if r[0] == drop], DROPS), db)
+        assert found.count() == 60 and {(r.userId, r.movieId): r.rating for r in found.collect()} == want
+        assert spark.read.parquet(f"{scratch}/{db}/{name}/version-*").count() < 200  # 450 if each merge writes all
+
+
 def test_exchanged_releases_exchange_removed_and_added(spark, db):
     old, new = ([(1, "a")] * 3 + [(2, None), (3, "c")], [(1, "a"), (2, None), (3, "C"), (None, None)])
     old, new = (spark.createDataFrame(rows, "id long, title string") for rows in (old, new))
