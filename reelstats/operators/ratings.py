@@ -260,13 +260,17 @@ def film_means_with_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+#: The row that counts for each user and film. Rows that counted can be compared with others again.
+CURRENT_RATINGS_SQL = """
+    SELECT userId, movieId, row.rating, row.timestamp, row.dropId, row.line FROM (
+        SELECT userId, movieId, max(struct(timestamp, dropId, line, rating)) AS row
+        FROM {rows} WHERE userId IS NOT NULL AND movieId IS NOT NULL GROUP BY userId, movieId)"""
+
+
 def current_ratings(drops: DataFrame) -> DataFrame:
     """The row that counts for each user and film, of rows that files delivered in several drops.
 
     It is the one with the latest time (null before all others); of several, the one delivered last. Rows without user
     or film are left out. Each task keeps one row per pair before the shuffle.
     """
-    order = F.struct("timestamp", "dropId", "line", "rating")
-    known = drops.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-    latest = known.groupBy("userId", "movieId").agg(F.max(order).alias("row"))
-    return latest.select("userId", "movieId", "row.rating", "row.timestamp", "row.dropId", "row.line")
+    return drops.sparkSession.sql(CURRENT_RATINGS_SQL, rows=drops)

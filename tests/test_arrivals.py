@@ -86,7 +86,7 @@ def test_many_deliveries_are_merged_without_writing_all_rows_each_time(spark, db
     monkeypatch.setattr(tables, "PARTS", 3)
     rows = [(d, n, d, n, 3.0, 10) for d in range(12) for n in range(5)] + [(12, 0, 0, 0, 4.5, 10)]
     want = {(u, f): r for _, _, u, f, r, _ in rows}
-    for name, merge in (("rating_history", incremental.merge_rating_history),):
+    for name, merge in (("current_ratings", incremental.merge_current_ratings), ("rating_history", incremental.merge_rating_history)):
         for drop in range(13):
             found = merge(spark, spark.createDataFrame([r for r in rows if r[0] == drop], DROPS), db)
         assert found.count() == 60 and {(r.userId, r.movieId): r.rating for r in found.collect()} == want
