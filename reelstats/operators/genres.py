@@ -48,23 +48,22 @@ def genre_average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def genre_monthly_activity(movies: DataFrame, ratings: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
     """Per genre and UTC month: ratings rows, distinct raters and the mean of the non-null ratings.
 
-    One join of the rating rows to the (film, genre) pairs and one grouped
-    aggregate: Spark plans the distinct raters as a partial aggregate keyed
-    by (genre, month, user), which spreads a hot film or genre over its
-    users, and carries the row count and rating sum through the same pass.
+    The rating rows that met the (film, genre) pairs are dealt out by genre,
+    month and user before they are reduced to one row for each of these. So a
+    hot film or genre is spread over its users, and no task has to hold the
+    groups of all rows that it read or joined.
     """
     keyed = ratings.where(F.col("movieId").isNotNull()).select(
         "movieId", "userId", "rating", month_of_epoch(epoch_col).alias("date_part")
     )
-    return (
-        film_genres(movies)
-        .join(keyed, "movieId", "inner")
-        .groupBy("genre", "date_part")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.countDistinct("userId").alias("n_users"),
-            F.avg("rating").alias("avgRating"),
-        )
+    keys = ("genre", "date_part", "userId")
+    per_user = film_genres(movies).join(keyed, "movieId", "inner").select(*keys, "rating").repartition(*keys).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total")
+    )
+    return per_user.groupBy("genre", "date_part").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count("userId").alias("n_users"),
+        F.try_divide(F.sum("total"), F.sum("n_rated")).alias("avgRating"),
     )
 
 
