@@ -138,9 +138,12 @@ def monthly_activity(ratings: DataFrame, epoch_col: str = "timestamp", month_col
     hot film or heavy user is spread like any other key. ``month_col`` names
     an existing month column (the published tables' ``date_part``) to group
     by instead of deriving the month from ``epoch_col``.
+
+    Rows are dealt into even parts first: a file's rows are compressed so well
+    that the pairs of one read task would take gigabytes of memory.
     """
     month = (F.col(month_col) if month_col else month_of_epoch(epoch_col)).alias("date_part")
-    return ratings.groupBy(month).agg(
+    return ratings.select(month, "movieId", "userId").hint("rebalance").groupBy("date_part").agg(
         F.countDistinct("movieId").alias("n_movies"),
         F.countDistinct("userId").alias("n_users"),
         F.count("*").alias("n_ratings"),

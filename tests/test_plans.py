@@ -5,6 +5,7 @@ import os
 import pytest
 
 from reelstats.operators import genres
+from reelstats.operators import ratings as ratings_ops
 from reelstats.plans import reports
 
 
@@ -45,6 +46,9 @@ def test_monthly_counts_deal_rows_out_before_they_group_them(spark):
     """Tasks that group all they read or joined need memory for each pair of month and id in it."""
     ratings = spark.createDataFrame([(1, 1, 3.0, 0), (None, 1, None, None)], "userId long, movieId long, rating double, timestamp long")
     films = spark.createDataFrame([(1, "Drama|Comedy")], "movieId long, genres string")
+    counted = ratings_ops.monthly_activity(ratings)
+    assert "REBALANCE" in counted._jdf.queryExecution().executedPlan().toString().rpartition("HashAggregate")[2]
+    assert {tuple(r)[1:] for r in counted.collect()} == {(1, 1, 1), (1, 0, 1)}
     by_genre = genres.genre_monthly_activity(films, ratings)
     assert "REPARTITION_BY_COL" in by_genre._jdf.queryExecution().executedPlan().toString()
     assert {(r.genre, r.n_ratings, r.n_users, r.avgRating) for r in by_genre.collect()} == {(g, 1, *x) for g in ("Drama", "Comedy") for x in ((1, 3.0), (0, None))}
