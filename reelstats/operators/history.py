@@ -6,12 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import month_of_epoch
 
 _DAY = 86_400
+#: Films whose histories are cut at once.
+_TOGETHER = 64
 
 
 def ratings_with_earlier_mean(ratings: DataFrame) -> DataFrame:
@@ -41,20 +44,36 @@ def steady_spans(counts: np.ndarray, sums: np.ndarray, price: float) -> list[int
 
     Of equal costs, fewer spans win, then an earlier start of the first span that differs.
     """
-    months = len(counts)
-    n, s = (np.concatenate([[0], np.cumsum(v)]) for v in (counts, sums))
-    cost, spans, after = np.zeros(months + 1), np.zeros(months + 1, int), np.zeros(months + 1, int)
-    for first in range(months - 1, -1, -1):
-        ends = np.arange(first + 1, months + 1)
-        # The sum of all squares is the same for all cuttings and left out.
-        costs = price + cost[ends] - (s[ends] - s[first]) ** 2 / (n[ends] - n[first])
-        near = np.flatnonzero(costs <= costs.min() + 1e-9 * max(1.0, abs(costs.min())))
-        best = near[np.argmin(spans[ends[near]])]
-        cost[first], spans[first], after[first] = costs[best], spans[ends[best]] + 1, ends[best]
-    starts = [0]
-    while after[starts[-1]] < months:
-        starts.append(int(after[starts[-1]]))
-    return starts
+    return span_starts(np.array([len(counts)]), counts, sums, price).tolist()
+
+
+def span_starts(lengths: np.ndarray, counts: np.ndarray, sums: np.ndarray, price: float) -> np.ndarray:
+    """The same for many films, whose months follow each other in `counts` and `sums`, `lengths` of them for each film.
+
+    Films with histories of about the same length are cut together, aligned at their last months.
+    """
+    order, ends_at, found = np.argsort(lengths, kind="stable"), np.cumsum(lengths), [np.zeros(0, int)]
+    for films in (order[i : i + _TOGETHER] for i in range(0, len(order), _TOGETHER)):
+        months, rows = int(lengths[films].max()), np.arange(len(films))
+        place = ends_at[films][:, None] - months + np.arange(months)
+        own = np.arange(months) >= months - lengths[films][:, None]
+        n, s = (np.pad(np.cumsum(np.where(own, v[np.where(own, place, 0)], 0), axis=1), ((0, 0), (1, 0))) for v in (counts, sums))
+        cost, spans, after = np.zeros(n.shape), np.zeros(n.shape, int), np.full(n.shape, months)
+        for first in range(months - 1, -1, -1):
+            # The sum of all squares is the same for all cuttings and left out. Months before a film's first have no ratings.
+            size = np.maximum(n[:, first + 1 :] - n[:, first, None], 1)
+            costs = price + cost[:, first + 1 :] - (s[:, first + 1 :] - s[:, first, None]) ** 2 / size
+            least = costs.min(axis=1, keepdims=True)
+            near = costs <= least + 1e-9 * np.maximum(1.0, np.abs(least))
+            best = np.where(near, spans[:, first + 1 :], months + 1).argmin(axis=1)
+            cost[:, first], after[:, first] = costs[rows, best], first + 1 + best
+            spans[:, first] = spans[rows, first + 1 + best] + 1
+        at = months - lengths[films]
+        while len(rows):
+            found.append(place[rows, at])
+            at = after[rows, at]
+            rows, at = rows[at < months], at[at < months]
+    return np.sort(np.concatenate(found))
 
 
 def film_mean_shifts(ratings: DataFrame, price: float = 10.0) -> DataFrame:
@@ -69,16 +88,15 @@ def film_mean_shifts(ratings: DataFrame, price: float = 10.0) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for film, months in zip(batch.column("movieId").to_pylist(), batch.column("months").to_pylist(), strict=True):
-                n, total = (np.array([m[c] for m in months]) for c in ("n", "total"))
-                starts = steady_spans(n, total, price)
-                for span, (begin, end) in enumerate(zip(starts, [*starts[1:], len(months)], strict=True), 1):
-                    count = int(n[begin:end].sum())
-                    rows.append((film, span, months[begin]["month"], months[end - 1]["month"], count, float(total[begin:end].sum()) / count))
-            types = (pa.int64(), pa.int32(), pa.date32(), pa.date32(), pa.int64(), pa.float64())
-            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["movieId", "span", "first_month", "last_month", "n_ratings", "avgRating"])
+            lengths, rows = pc.list_value_length(batch.column("months")).to_numpy(), batch.column("months").flatten()
+            n, total = (rows.field(c).to_numpy() for c in ("n", "total"))
+            starts = span_starts(lengths, n, total, price)
+            film = np.repeat(np.arange(len(lengths)), lengths)[starts]
+            span = np.arange(len(starts)) - np.searchsorted(film, film) + 1
+            last = np.append(starts[1:], len(n))[: len(starts)] - 1
+            count, stars = (np.add.reduceat(v, starts) if len(starts) else v for v in (n, total))
+            first_month, last_month = (rows.field("month").take(pa.array(i)) for i in (starts, last))
+            columns = [batch.column("movieId").take(pa.array(film)), pa.array(span, pa.int32()), first_month, last_month, pa.array(count), pa.array(stars / count)]
+            yield pa.RecordBatch.from_arrays(columns, names=["movieId", "span", "first_month", "last_month", "n_ratings", "avgRating"])
 
     return films.mapInArrow(run, "movieId long, span int, first_month date, last_month date, n_ratings long, avgRating double")

@@ -47,6 +47,16 @@ def test_steady_spans_equal_trying_all_cuts():
         assert history.steady_spans(np.array([len(m) for m in months]), np.array([sum(m) for m in months]), price) == best[2]
 
 
+def test_films_cut_together_get_the_spans_they_get_alone():
+    rng = np.random.default_rng(7)
+    lengths = rng.integers(1, 40, 150)
+    counts = rng.integers(1, 9, lengths.sum())
+    sums = counts * rng.choice([1.0, 3.0, 4.5], lengths.sum())
+    firsts = np.cumsum(lengths) - lengths
+    alone = [first + start for first, n in zip(firsts, lengths) for start in history.steady_spans(counts[first : first + n], sums[first : first + n], 10.0)]
+    assert history.span_starts(lengths, counts, sums, 10.0).tolist() == alone and len(alone) > 300
+
+
 def test_shifts_of_a_film_that_fell_out_of_favour(spark):
     rows = [(u, 1, 4.5 if m < 6 else 1.5, m * MONTH + 20_000) for m in range(12) for u in range(5)] + [(1, 2, 3.0, 0), (1, None, 3.0, 0), (1, 3, None, 0)]
     found = sorted(map(tuple, history.film_mean_shifts(spark.createDataFrame(rows, RATINGS)).collect()))
