@@ -29,6 +29,8 @@ from pyspark.sql.types import StructField, StructType
 from reelstats.sources import files
 
 _STREAMED = "streamed-"
+#: Tables and raw copies are written once and kept for long, so they are packed more tightly than Spark does by default.
+_PACKED = {"compression": "zstd"}
 #: Parts of a merged table that become one.
 PARTS = 8
 #: The last version of each table that this process has seen, from which it looks for later ones.
@@ -164,14 +166,18 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def land_parquet(df: DataFrame, raw_root: str, file_name: str) -> str:
     """Write ``df`` unchanged as ``<raw_root>/<file name>.parquet``, replacing an earlier copy.
 
-    The rows are read once and written aside, so a malformed file fails the job before the earlier copy is touched.
+    The rows are read and written once, aside, so a malformed file fails the job before the earlier copy is touched. Their
+    files are then moved into its place.
     """
     spark, path = df.sparkSession, f"{raw_root.rstrip('/')}/{raw_name_for_file(file_name)}"
     aside = f"{raw_root.rstrip('/')}/_{uuid.uuid4().hex}"
     try:
-        df.write.parquet(aside)
+        df.write.options(**_PACKED).parquet(aside)
         if files.exists(spark, path):
-            spark.read.schema(df.schema).parquet(aside).write.mode("overwrite").parquet(path)
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+            for name in files.names(spark, aside):
+                if name.startswith("part-"):
+                    files.move(spark, f"{aside}/{name}", f"{path}/{name}")
         else:
             files.move(spark, aside, path)
     finally:
@@ -233,7 +239,7 @@ def replace_table(
     """
     spark = df.sparkSession
     version = f"version-{uuid.uuid4().hex}"
-    writer = arrange(df, partition_by, cluster_by, num_partitions).write
+    writer = arrange(df, partition_by, cluster_by, num_partitions).write.options(**_PACKED)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{_home(spark, table)}/{version}")

@@ -170,6 +170,17 @@ def test_malformed_file_keeps_the_earlier_raw_copy(spark, scratch):
     assert spark.read.parquet(path).count() == 4 and os.listdir(root) == ["numbers.parquet"]
 
 
+def test_a_second_landing_writes_its_rows_once(spark, scratch, monkeypatch):
+    root, moved, move = f"{scratch}/raw-{uuid.uuid4().hex}", [], tables.files.move
+    tables.land_parquet(spark.range(3), root, "numbers.csv")
+    monkeypatch.setattr(tables.files, "move", lambda s, old, new: (moved.append(os.path.basename(new)), move(s, old, new)))
+    rows = spark.read.parquet(tables.land_parquet(spark.range(4), root, "numbers.csv"))
+    named = rows.select("id", "_metadata.file_name").collect()
+    assert sorted(r.id for r in named) == [0, 1, 2, 3]
+    assert {r.file_name for r in named} <= set(moved)
+    assert all(".zstd." in name for name in moved)
+
+
 def test_jobs_of_separate_processes_share_tables(spark, scratch):
     """Load an archive twice, then build the summary, each as a submitted job that knows only locations."""
     folder = f"{scratch}/jobs-{uuid.uuid4().hex}"
