@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats.operators import activity, communities, history, reliability, resemblance, tastes
@@ -160,6 +161,29 @@ def test_recommended_films_are_new_and_liked(spark, planted, monkeypatch):
     assert tastes.recommend_films(named.where("false"), movies).count() == 0
 
 
+def test_recommended_films_are_the_best_of_all_pairs(spark, monkeypatch):
+    """Groups of users are compared with few films, and still find what comparing everything finds."""
+    rng = np.random.default_rng(4)
+    films = [(f, float(a), v.tolist()) for f, a, v in zip(range(900), rng.normal(0, 0.5, 900).round(1), rng.normal(0, 0.3, (900, 4)))]
+    users = [(u, float(a), v.tolist() if u % 9 else None) for u, a, v in zip(range(200), rng.normal(0, 0.5, 200), rng.normal(0, 0.3, (200, 4)))]
+    model = tastes.TasteModel(3.0, *(spark.createDataFrame(r, f"{i} long, {n}_adds double, {n}_factors array<float>") for r, i, n in ((films, "movieId", "film"), (users, "userId", "user"))))
+    drops = [(u, int(f), 3.0) for u in range(200) for f in rng.choice(900, 300 if u == 5 else 20, replace=False)]
+    monkeypatch.setattr(tastes, "learn_tastes", lambda *_: model)
+    monkeypatch.setattr(tastes, "USERS", 20)
+    monkeypatch.setattr(tastes, "FILMS", 450)
+    found = tastes.recommend_films(spark.createDataFrame(drops, "userId long, movieId long, rating double"), spark.createDataFrame([(f, "x") for f in range(900)], "movieId long, title string"), 3)
+    single = np.float32
+    estimate = np.array([[a + b + 3 + (0 if v is None else np.array(v, single).astype(float) @ np.array(w, single).astype(float)) for _, b, w in films] for _, a, v in users])
+    for user, film, _ in drops:
+        estimate[user, film] = -np.inf
+    got = {(r.userId, r["rank"]): r.score for r in found.collect()}
+    assert len(got) == 600
+    assert np.allclose([[got[u, i] for i in (1, 2, 3)] for u in range(200)], -np.sort(-estimate)[:, :3])
+    alike = pa.table({"taste": [0], "most": [20], "low": [[0.1] * 4], "high": [[0.2] * 4]})
+    rows = pa.table({"movieId": [f for f, _, _ in films], "film_adds": [a for _, a, _ in films], "film_factors": [w for _, _, w in films]})
+    assert 23 <= len(tastes._possible_films(3, 4)(rows, alike)) < 200
+
+
 def test_recommended_films_beat_the_best_known_ones(spark, data_dir):
     """Judged by another model, they are 0.2 stars better for their users than the films with the best means."""
     drops, movies = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("rating_drops", "movies"))
